@@ -86,26 +86,48 @@ def rank_peak_ratio(metrics: DataFrame, partition_by: Sequence[str] = ()) -> Dat
     return with_rank(having, "vol_market_ratio", "vol_market_rank", partition_by)
 
 
+METRIC_RANKS = {
+    "avg_market_cap": "avg_market_cap_rank",
+    "average_price": "avg_price_rank",
+    "vol_market_ratio": "vol_market_rank",
+}
+
+
 def ranked_metrics(metrics: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """``metrics`` with all three metric ranks.
 
     Cap and price are ranked over every asset; the ratio over assets that
-    have one (``vol_market_rank`` is NULL elsewhere).  The three rank tables
-    are computed side by side from the same metrics and joined back on their
-    values, rather than one on top of another, so the plan grows linearly.
+    have one (``vol_market_rank`` is NULL elsewhere).  The three metrics are
+    stacked into (metric, value) rows and ranked in one pass with the metric
+    as a group, then each metric's ranks are joined back on its value.
     """
     groups = list(partition_by)
-    by_cap = rank_table(metrics, "avg_market_cap", "avg_market_cap_rank", groups)
-    by_price = rank_table(metrics, "average_price", "avg_price_rank", groups)
-    by_ratio = rank_table(
-        metrics.filter(F.col("vol_market_ratio").isNotNull()),
-        "vol_market_ratio",
-        "vol_market_rank",
-        groups,
+    stacked = metrics.select(
+        *groups,
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(m).alias("__metric"),
+                        F.col(m).cast("double").alias("__value"),
+                    )
+                    for m in METRIC_RANKS
+                ]
+            )
+        ).alias("__m"),
+    ).select(*groups, "__m.__metric", "__m.__value")
+    stacked = stacked.filter(
+        ~((F.col("__metric") == "vol_market_ratio") & F.col("__value").isNull())
     )
-    out = null_safe_join(metrics, by_cap, groups + ["avg_market_cap"])
-    out = null_safe_join(out, by_price, groups + ["average_price"])
-    return null_safe_join(out, by_ratio, groups + ["vol_market_ratio"], "left")
+    ranks = rank_table(stacked, "__value", "__rank", groups + ["__metric"])
+    out = metrics
+    for metric, rank_col in METRIC_RANKS.items():
+        one = ranks.filter(F.col("__metric") == metric).select(
+            *groups, F.col("__value").alias(metric), F.col("__rank").alias(rank_col)
+        )
+        how = "left" if metric == "vol_market_ratio" else "inner"
+        out = null_safe_join(out, one, groups + [metric], how)
+    return out
 
 
 def leaderboard_from_ranked(

@@ -8,7 +8,8 @@ value``, with work spread over the cluster:
 
 1. Count rows per distinct value (map-side combined, so a value that a third
    of all rows share collapses to one row per map task).
-2. Cut the distinct values into ``buckets`` value ranges on approximate
+2. Cut the distinct values into ``buckets`` value ranges (by default one per
+   shuffle partition, at most 128) on approximate
    quantiles, which one small aggregate computes; the boundary array is a
    single row and is broadcast.  A value's bucket is found by binary search,
    written as a tree of ``CASE`` expressions, so it stays in codegen.
@@ -35,10 +36,22 @@ from pyspark.sql import functions as F
 
 from quotegrid.operators.joins import null_safe_join
 
-DEFAULT_BUCKETS = 64
+# Bucket count: the session's shuffle parallelism, within these bounds.  The
+# bucket search costs log2(buckets) comparisons per distinct value.
+MIN_BUCKETS = 2
+MAX_BUCKETS = 128
 _QUANTILE_ACCURACY = 10000
 
 
+def default_buckets(df: DataFrame) -> int:
+    """Buckets for a distributed rank: one per shuffle partition, bounded."""
+    try:
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    except ValueError:
+        parts = 200
+    return max(MIN_BUCKETS, min(MAX_BUCKETS, parts))
+
+
 def _bucket_of(value: Column, bounds: Column, n_bounds: int) -> Column:
     """Number of boundaries strictly below ``value``, by binary search.
 
@@ -63,10 +76,12 @@ def rank_table(
     rank_col: str,
     partition_by: Sequence[str] = (),
     descending: bool = True,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """One row per distinct (``partition_by``, ``value``) with its rank."""
     groups = list(partition_by)
+    if buckets is None:
+        buckets = default_buckets(df)
     v = F.col(value)
     counts = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("__n"))
 
@@ -123,7 +138,7 @@ def with_rank(
     rank_col: str,
     partition_by: Sequence[str] = (),
     descending: bool = True,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """``df`` plus ``rank_col`` = 1 + rows of its group with a better ``value``.
 
