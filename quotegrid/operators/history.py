@@ -210,3 +210,8 @@ def guarded_ratio(history: DataFrame) -> DataFrame:
         guarded_ratio_col("total_volume", "market_cap").alias("vol_market_ratio"),
     )
 
+
+
+def current_statistics(history: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The two current-date tables and the latest date (one-row frame)."""
+    return current_price_ranking(history), current_market_cap_order(history), latest_date(history)

@@ -221,3 +221,58 @@ def peak_ratio_rows(history: DataFrame, key: str = "name") -> DataFrame:
         "__peak.updated_date",
     )
     return with_rank(peak, "vol_market_ratio", "vol_market_rank")
+
+
+def filter_non_zero(history: DataFrame, columns: Sequence[str] = ("total_volume", "market_cap")) -> DataFrame:
+    """Rows where every column is non-zero (the ratio's division guard)."""
+    cond = None
+    for c in columns:
+        term = F.col(c) != 0
+        cond = term if cond is None else cond & term
+    return history.filter(cond)
+
+
+def avg_market_cap_table(history: DataFrame, key: str = "name") -> DataFrame:
+    """``(key, avg_market_cap, avg_market_cap_rank)`` over every asset."""
+    metrics = asset_metrics(history, key).select(key, "avg_market_cap")
+    return rank_avg_market_cap(metrics).select(key, "avg_market_cap", "avg_market_cap_rank")
+
+
+def avg_price_table(history: DataFrame, key: str = "name") -> DataFrame:
+    """``(key, average_price, avg_price_rank)`` over every asset."""
+    metrics = asset_metrics(history, key).select(key, "average_price")
+    return rank_avg_price(metrics).select(key, "average_price", "avg_price_rank")
+
+
+def volume_ratio_table(history: DataFrame, key: str = "name") -> DataFrame:
+    """``(key, vol_market_ratio, total_volume, vol_market_rank)`` for assets with a ratio."""
+    metrics = asset_metrics(history, key).select(key, "vol_market_ratio", "total_volume")
+    return rank_peak_ratio(metrics).select(
+        key, "vol_market_ratio", "total_volume", "vol_market_rank"
+    )
+
+
+def aggregate_statistics(history: DataFrame, key: str = "name") -> tuple[DataFrame, DataFrame]:
+    """The two ranked average tables: mean cap and rounded mean price."""
+    return avg_market_cap_table(history, key), avg_price_table(history, key)
+
+
+def join_metric_tables(
+    avg_market_cap: DataFrame,
+    avg_price: DataFrame,
+    volume_ratio: DataFrame,
+    key: str = "name",
+) -> DataFrame:
+    """Leaderboard from the three published metric tables.
+
+    Inner joins on ``key``: an asset missing from any table drops out, and a
+    NULL key never matches, so it drops out too.  Each side has one row per
+    asset, so the joins are one-to-one; Spark broadcasts a side that is
+    small enough and sort-merges otherwise.  Equal to :func:`leaderboard`.
+    """
+    joined = avg_market_cap.join(avg_price, key, "inner").join(
+        volume_ratio.select(key, "total_volume", "vol_market_ratio", "vol_market_rank"),
+        key,
+        "inner",
+    )
+    return leaderboard_from_ranked(joined, key)

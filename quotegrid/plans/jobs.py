@@ -23,6 +23,10 @@ from quotegrid.functions.timestamps import (
 from quotegrid.operators import history as hist
 from quotegrid.operators.metrics import (
     asset_metrics,
+    avg_market_cap_table,
+    avg_price_table,
+    join_metric_tables as join_metric_tables_op,
+    volume_ratio_table,
     leaderboard,
     peak_ratio_rows,
     rank_avg_market_cap,
@@ -41,7 +45,9 @@ from quotegrid.operators.validation import (
 )
 from quotegrid.plans import pipeline
 from quotegrid.plans.leaderboard_history import leaderboard_history as board_history
+from quotegrid.plans.sql_view import averages_via_sql
 from quotegrid.schema import (
+    PROCESSED_COLUMNS,
     RECORD_COLUMNS,
     SNAPSHOT_FILE,
     TIMESTAMP_COLUMNS,
@@ -233,6 +239,30 @@ def publish_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def scan_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history in its processed column order."""
+    return _history(spark, data_dir).select(*PROCESSED_COLUMNS)
+
+
+def latest_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the history's latest date."""
+    return hist.latest_date(_history(spark, data_dir))
+
+
+def sql_over_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-name averages computed in SQL over the ``crypto_prices`` view."""
+    return averages_via_sql(_history(spark, data_dir))
+
+
+def join_metric_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaderboard built by joining the three ranked metric tables."""
+    history = _history(spark, data_dir)
+    board = join_metric_tables_op(
+        avg_market_cap_table(history), avg_price_table(history), volume_ratio_table(history)
+    )
+    return board.orderBy("top_performing_rank", "name")
+
+
 # --- processing of raw records ---------------------------------------------
 
 

@@ -32,7 +32,7 @@ from quotegrid.operators.validation import (
     validation_report,
     with_rule_flags,
 )
-from quotegrid.schema import PARTITION_COLUMN, PROCESSED_COLUMNS
+from quotegrid.schema import PARTITION_COLUMN, PROCESSED_COLUMNS, SNAPSHOT_FILE
 from quotegrid.sources.history import (
     append_partitioned,
     overwrite_partitioned,
@@ -40,7 +40,12 @@ from quotegrid.sources.history import (
     read_history,
     replace_partitions,
 )
-from quotegrid.sources.snapshots import EmptySnapshotFolder, parse_snapshot_bodies
+from quotegrid.sources.snapshots import (
+    EmptySnapshotFolder,
+    land_snapshots,
+    parse_snapshot_bodies,
+    read_landed_snapshots,
+)
 from quotegrid.sources.tables import work_dir
 
 # Every processed column but the update time identifies a stored observation.
@@ -270,6 +275,36 @@ def run_daily_job(
     return publish_analytics(spark, history, analytics_root)
 
 
+def run_pipeline(
+    spark: SparkSession,
+    records: DataFrame,
+    landing_root: str,
+    history_path: str,
+    analytics_root: str,
+    min_survival: float = DEFAULT_MIN_SURVIVAL,
+) -> DataFrame:
+    """Land raw records, ingest the newest landed snapshot, publish analytics.
+
+    ``records`` carries ``snapshot_file`` and the record columns, as fetched.
+    Landing stores every snapshot (see
+    :func:`quotegrid.sources.snapshots.land_snapshots`); only the snapshot
+    whose name sorts last is then processed and gated, as the daily run does.
+    """
+    land_snapshots(records, landing_root)
+    # The newest name comes from the input's name column (a narrow scan);
+    # the landed folder is then read for that one snapshot only, which the
+    # partition filter prunes to its own folder.
+    newest = records.agg(F.max(SNAPSHOT_FILE)).first()[0]
+    if newest is None:
+        raise EmptySnapshotFolder("no snapshot was landed")
+    latest = read_landed_snapshots(spark, landing_root).filter(
+        F.col(SNAPSHOT_FILE) == F.lit(newest)
+    )
+    outcome = validate_and_stage(latest, work_dir(spark, "pipeline-staging"), min_survival)
+    append_partitioned(outcome.valid, history_path)
+    return publish_analytics(spark, read_history(spark, history_path), analytics_root)
+
+
 __all__ = [
     "QualityGateError",
     "compact_history",
@@ -278,5 +313,6 @@ __all__ = [
     "process_latest",
     "publish_analytics",
     "run_daily_job",
+    "run_pipeline",
     "validate_and_stage",
 ]
