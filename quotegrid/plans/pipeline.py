@@ -292,14 +292,11 @@ def run_pipeline(
     """
     land_snapshots(records, landing_root)
     # The newest name comes from the input's name column (a narrow scan);
-    # the landed folder is then read for that one snapshot only, which the
-    # partition filter prunes to its own folder.
+    # the landed folder is then listed and read for that snapshot only.
     newest = records.agg(F.max(SNAPSHOT_FILE)).first()[0]
     if newest is None:
         raise EmptySnapshotFolder("no snapshot was landed")
-    latest = read_landed_snapshots(spark, landing_root).filter(
-        F.col(SNAPSHOT_FILE) == F.lit(newest)
-    )
+    latest = read_landed_snapshots(spark, landing_root, newest)
     outcome = validate_and_stage(latest, work_dir(spark, "pipeline-staging"), min_survival)
     append_partitioned(outcome.valid, history_path)
     return publish_analytics(spark, read_history(spark, history_path), analytics_root)
