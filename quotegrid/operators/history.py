@@ -25,12 +25,13 @@ def latest_date(history: DataFrame) -> DataFrame:
 def on_latest_date(history: DataFrame) -> DataFrame:
     """Rows dated on the table's latest date.
 
-    The date is joined as a one-row broadcast, which Spark turns into a
-    dynamic partition filter on a date-partitioned history.
+    The date is a scalar subquery; on a date-partitioned history Spark
+    evaluates it first and uses it as a partition filter, so only the
+    latest date's files are read (finding the date itself reads no data
+    columns).
     """
-    latest = F.broadcast(latest_date(history).withColumnRenamed(PARTITION_COLUMN, "__latest"))
-    joined = history.join(latest, F.col(PARTITION_COLUMN) == F.col("__latest"))
-    return joined.drop("__latest")
+    latest = history.select(F.max(PARTITION_COLUMN)).scalar()
+    return history.filter(F.col(PARTITION_COLUMN) == latest)
 
 
 def current_rows(history: DataFrame) -> DataFrame:
