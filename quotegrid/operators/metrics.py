@@ -141,8 +141,9 @@ def leaderboard_from_ranked(
     """Score and rank named assets having all three metric ranks.
 
     With ``cut_lineage`` the scored table (one row per asset) is written to
-    the session's checkpoint folder first, so the final rank plans over a
-    stored table rather than re-deriving the metric ranks several times.
+    the session's checkpoint folder first (when the session has one), so the
+    final rank plans over a stored table rather than re-deriving the metric
+    ranks several times.
     """
     groups = list(partition_by)
     scored = ranked.filter(
@@ -155,7 +156,7 @@ def leaderboard_from_ranked(
             denominator,
         ),
     )
-    if cut_lineage:
+    if cut_lineage and scored.sparkSession.sparkContext.getCheckpointDir():
         scored = scored.checkpoint(eager=True)
     by_score = rank_table(
         scored, "top_performing_score", "top_performing_rank", groups, descending=False

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quotegrid.functions.timestamps import (
     date_from_text,
@@ -371,15 +370,16 @@ def snapshot_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_measure_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric measure columns of the raw record schema."""
     raw = _raw(spark, data_dir).drop(SNAPSHOT_FILE)
-    rows = measure_columns(raw.schema)
-    schema = T.StructType(
-        [
-            T.StructField("column_name", T.StringType()),
-            T.StructField("data_type", T.StringType()),
-            T.StructField("position", T.IntegerType()),
-        ]
-    )
-    return spark.createDataFrame(rows, schema)
+    rows = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(dtype).alias("data_type"),
+            F.lit(pos).cast("int").alias("position"),
+        )
+        for name, dtype, pos in measure_columns(raw.schema)
+    ]
+    empty = F.array().cast("array<struct<column_name:string,data_type:string,position:int>>")
+    return spark.range(1).select(F.inline(F.array(*rows) if rows else empty))
 
 
 def land_raw_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
