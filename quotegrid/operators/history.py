@@ -216,3 +216,45 @@ def guarded_ratio(history: DataFrame) -> DataFrame:
 def current_statistics(history: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The two current-date tables and the latest date (one-row frame)."""
     return current_price_ranking(history), current_market_cap_order(history), latest_date(history)
+
+
+def daily_price_changes(history: DataFrame) -> DataFrame:
+    """Each coin's closing price per date and its change since the previous date.
+
+    The close is the coin's newest row of the date (greatest update time, then
+    greatest price).  One aggregate reduces the history to one row per
+    (coin, date), so the per-coin window that finds the previous date holds
+    at most one row per calendar day, however many rows a coin has.
+    ``price_change`` and ``price_change_pct`` are NULL on a coin's first date
+    (and the percentage where the previous close is zero).
+    """
+    dated = history.filter(F.col("id").isNotNull() & F.col(PARTITION_COLUMN).isNotNull())
+    closes = dated.groupBy("id", PARTITION_COLUMN).agg(
+        F.max(F.struct("last_updated", "current_price")).alias("__close"),
+        F.count(F.lit(1)).alias("observations"),
+    )
+    by_coin = Window.partitionBy("id").orderBy(PARTITION_COLUMN)
+    out = closes.select(
+        "id",
+        PARTITION_COLUMN,
+        F.col("__close.current_price").alias("close_price"),
+        "observations",
+    ).withColumns(
+        {
+            "previous_date": F.lag(PARTITION_COLUMN).over(by_coin),
+            "previous_close": F.lag("close_price").over(by_coin),
+        }
+    )
+    return out.select(
+        "id",
+        PARTITION_COLUMN,
+        "close_price",
+        "observations",
+        "previous_date",
+        "previous_close",
+        (F.col("close_price") - F.col("previous_close")).alias("price_change"),
+        F.try_divide(
+            (F.col("close_price") - F.col("previous_close")) * F.lit(100.0),
+            F.when(F.col("previous_close") != 0, F.col("previous_close")),
+        ).alias("price_change_pct"),
+    )

@@ -194,13 +194,15 @@ PEAK_RATIO_DETAIL = f"""
 WITH peaks AS (
   SELECT name,
          max({{'r': {_half_up_ratio('total_volume', 'market_cap')}, 'v': total_volume,
-              'd': updated_date, 'p': current_price, 'c': market_cap}}) AS peak
+              'd': coalesce(updated_date, DATE '0001-01-01'), 'p': current_price,
+              'c': market_cap}}) AS peak
   FROM price_history
   WHERE total_volume <> 0 AND market_cap <> 0
   GROUP BY name
 )
 SELECT name, peak.r AS vol_market_ratio, peak.v AS total_volume, peak.p AS current_price,
-       peak.c AS market_cap, peak.d AS updated_date,
+       peak.c AS market_cap,
+       CASE WHEN peak.d <> DATE '0001-01-01' THEN peak.d END AS updated_date,
        rank() OVER (ORDER BY peak.r DESC)::INTEGER AS vol_market_rank
 FROM peaks
 """
@@ -495,3 +497,28 @@ SELECT file_name, fetched_at, records IS NOT NULL AS parsed, records::BIGINT AS
      WHERE o.body = described.body AND o.file_name < described.file_name) AS duplicate_of
 FROM described
 """
+
+DAILY_CLOSE_CHANGES = """
+WITH ordered AS (
+  SELECT id, updated_date, current_price,
+         row_number() OVER (PARTITION BY id, updated_date
+                            ORDER BY last_updated DESC NULLS LAST,
+                                     current_price DESC NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY id, updated_date) AS observations
+  FROM price_history
+  WHERE id IS NOT NULL AND updated_date IS NOT NULL
+),
+closes AS (
+  SELECT id, updated_date, current_price AS close_price, observations FROM ordered WHERE rn = 1
+),
+lagged AS (
+  SELECT *, lag(updated_date) OVER (PARTITION BY id ORDER BY updated_date) AS previous_date,
+         lag(close_price) OVER (PARTITION BY id ORDER BY updated_date) AS previous_close
+  FROM closes
+)
+SELECT id, updated_date, close_price, observations, previous_date, previous_close,
+       close_price - previous_close AS price_change,
+       CASE WHEN previous_close <> 0 THEN (close_price - previous_close) * 100.0 / previous_close END
+         AS price_change_pct
+FROM lagged
+"""

@@ -222,6 +222,11 @@ def shared_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.shared_names(_history(spark, data_dir))
 
 
+def daily_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's daily close and its change since its previous date."""
+    return hist.daily_price_changes(_history(spark, data_dir))
+
+
 def guarded_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume-to-cap ratio of every history row, 0.0 without a positive cap."""
     return hist.guarded_ratio(_history(spark, data_dir))

@@ -36,6 +36,7 @@ PAIRS = {
     "stale_assets": (jobs.stale_assets, sql.STALE_COINS),
     "shared_names": (jobs.shared_names, sql.NAMES_SHARED_BY_COINS),
     "guarded_ratio": (jobs.guarded_ratio, sql.GUARDED_VOLUME_RATIO),
+    "daily_price_changes": (jobs.daily_price_changes, sql.DAILY_CLOSE_CHANGES),
     "sparkline_stats": (jobs.sparkline_stats, sql.SERIES_STATS),
     "dedup_observations": (jobs.dedup_observations_job, sql.DEDUPLICATED_OBSERVATIONS),
     "validate_observations": (jobs.validate_observations, sql.VALID_OBSERVATIONS),
