@@ -370,17 +370,6 @@ SELECT as_of_date, name, avg_market_cap, avg_market_cap_rank, average_price, avg
 FROM scored
 """
 
-COMPACTED_HISTORY = f"""
-SELECT ath, ath_change_percentage, ath_date, atl, atl_change_percentage, atl_date,
-       circulating_supply, current_price, fully_diluted_valuation, high_24h, id,
-       max(last_updated) AS last_updated, low_24h, market_cap, market_cap_change_24h,
-       market_cap_change_percentage_24h, market_cap_rank, max_supply, name, price_change_24h,
-       price_change_percentage_24h, total_supply, total_volume, avg_7d, max_7d, low_7d,
-       updated_date
-FROM price_history
-GROUP BY ALL
-"""
-
 SERIES_STATS = f"""
 SELECT * EXCLUDE (sparkline_in_7d), {_SERIES_STATS}
 FROM market_snapshots
