@@ -34,7 +34,6 @@ from quotegrid.operators.metrics import (
 )
 from quotegrid.operators.observations import dedup_observations, with_series_stats
 from quotegrid.operators.validation import (
-    check_gate,
     quarantine,
     rejected_ids as rejected_ids_op,
     rejection_reason_counts as rejection_counts_op,
@@ -79,14 +78,14 @@ def _flagged(raw: DataFrame, per_file: bool = False) -> DataFrame:
     return with_rule_flags(dedup_observations(raw, per_file=per_file, keep_text_flag=True))
 
 
-def _gated_valid(raw: DataFrame) -> DataFrame:
+def _gated_valid(spark: SparkSession, raw: DataFrame) -> DataFrame:
     """Valid observations of ``raw``; raises if the survival gate fails.
 
-    The report is one aggregate action; the rows are returned lazily.
+    The flagged observations are staged once under the shared job folder:
+    the gate reads three columns of the staged table and the valid rows come
+    from it, so the dedup shuffle runs once.
     """
-    flagged = _flagged(raw)
-    check_gate(validation_report_op(flagged).first())
-    return valid_rows(flagged)
+    return pipeline.validate_and_stage(raw, work_dir(spark, "validated")).valid
 
 
 # --- reports over the processed history -----------------------------------
@@ -282,7 +281,7 @@ def dedup_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid processed observations; raises if the survival gate fails."""
-    return _gated_valid(_raw(spark, data_dir))
+    return _gated_valid(spark, _raw(spark, data_dir))
 
 
 def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,7 +308,7 @@ def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leaderboard over the validated archive of all raw records."""
-    return leaderboard(_gated_valid(_raw(spark, data_dir)), "name")
+    return leaderboard(_gated_valid(spark, _raw(spark, data_dir)), "name")
 
 
 def replay_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
