@@ -145,14 +145,13 @@ def stale_assets(history: DataFrame) -> DataFrame:
     newest = per_time.groupBy("id").agg(
         F.max(F.struct(PARTITION_COLUMN, "last_updated", "name")).alias("__top")
     )
-    latest = F.broadcast(history.agg(F.max(PARTITION_COLUMN).alias("__latest")))
+    latest = history.select(F.max(PARTITION_COLUMN)).scalar()
     return (
-        newest.crossJoin(latest)
-        .select(
+        newest.select(
             "id",
             F.col("__top.name").alias("name"),
             F.col(f"__top.{PARTITION_COLUMN}").alias("last_seen_date"),
-            "__latest",
+            latest.alias("__latest"),
         )
         .filter(F.col("last_seen_date") < F.col("__latest"))
         .select(

@@ -8,11 +8,12 @@ value``, with work spread over the cluster:
 
 1. Count rows per distinct value (map-side combined, so a value that a third
    of all rows share collapses to one row per map task).
-2. Cut the distinct values into ``buckets`` value ranges (by default one per
-   shuffle partition, at most 128) on approximate
-   quantiles, which one small aggregate computes; the boundary array is a
-   single row and is broadcast.  A value's bucket is found by binary search,
-   written as a tree of ``CASE`` expressions, so it stays in codegen.
+2. Cut the distinct values into ``buckets`` value ranges (by default one
+   per shuffle partition, at most 128) on approximate quantiles, which one
+   small global aggregate computes.  Its result is a single row (the
+   boundary array), attached to every distinct value by a one-row broadcast
+   join.  A value's bucket is found by binary search, written as a tree of
+   ``CASE`` expressions, so it stays in codegen.
 3. Within each (group, bucket) a window over the distinct values sums the
    counts of better values; each window task holds about
    ``distinct values / buckets`` rows.
