@@ -50,6 +50,9 @@ from quotegrid.sources.history import append_partitioned, read_history, replace_
 from quotegrid.sources.snapshots import SNAPSHOT_GLOB, parse_snapshot_bodies
 
 
+DEFAULT_MAX_FILES_PER_TRIGGER = 1000
+
+
 @dataclass
 class IngestPaths:
     """Where an incremental ingest keeps its state and outputs."""
@@ -143,9 +146,13 @@ def ingest_incremental(
     spark: SparkSession,
     paths: IngestPaths,
     min_survival: float = DEFAULT_MIN_SURVIVAL,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
-    """Ingest every file landed so far, then return the history read back."""
+    """Ingest every file landed so far, then return the history read back.
+
+    A backlog is taken in micro-batches of at most ``max_files_per_trigger``
+    files, so one batch never has to hold the whole landing folder.
+    """
     if paths.coverage is not None and not _exists(spark, f"{paths.coverage}/base"):
         daily_coverage(read_history(spark, paths.history)).write.mode(
             "overwrite"

@@ -131,3 +131,20 @@ def test_stream_ingest_survives_restart_and_replay(spark, scratch):
     coverage = {r.updated_date: r.coin_count for r in streamed_coverage(spark, paths).collect()}
     expected = {r.updated_date: r.coin_count for r in daily_coverage(after).collect()}
     assert coverage == expected
+
+
+def test_stream_one_file_per_batch_equals_one_batch(spark, scratch):
+    rows = golden_rows()
+    results = []
+    for per_trigger in (1, None):
+        base = os.path.join(scratch, f"run-{per_trigger}")
+        os.makedirs(base)
+        history = _history(spark, base, rows[:4])
+        landing = os.path.join(base, "landing")
+        os.makedirs(landing)
+        _land(landing, "crypto_market_data_raw_2024-03-02_00-00-00.json", rows[4:8])
+        _land(landing, "crypto_market_data_raw_2024-03-02_06-00-00.json", rows[6:10])
+        _land(landing, "crypto_market_data_raw_2024-03-02_12-00-00.json", rows[4:10])
+        paths = IngestPaths(landing, history, os.path.join(base, "ckpt"), os.path.join(base, "state"))
+        results.append(_multiset(ingest_incremental(spark, paths, max_files_per_trigger=per_trigger)))
+    assert results[0] == results[1]
