@@ -9,7 +9,7 @@ value``, with work spread over the cluster:
 1. Count rows per distinct value (map-side combined, so a value that a third
    of all rows share collapses to one row per map task).
 2. Cut the distinct values into ``buckets`` value ranges (by default one
-   per shuffle partition, at most 128) on approximate quantiles, which one
+   per shuffle partition, at most 64) on approximate quantiles, which one
    small global aggregate computes.  Its result is a single row (the
    boundary array), attached to every distinct value by a one-row broadcast
    join.  A value's bucket is found by binary search, written as a tree of
@@ -40,7 +40,7 @@ from quotegrid.operators.joins import null_safe_join
 # Bucket count: the session's shuffle parallelism, within these bounds.  The
 # bucket search costs log2(buckets) comparisons per distinct value.
 MIN_BUCKETS = 2
-MAX_BUCKETS = 128
+MAX_BUCKETS = 64
 _QUANTILE_ACCURACY = 10000
 
 
