@@ -19,6 +19,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quotegrid.sources.tables import read_table
 
@@ -166,23 +167,20 @@ class BytePairs:
 
 def _encode_batches(batches: Iterator[pa.RecordBatch], pairs: BytePairs) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = pa.array([pairs.encode(text or "") for text in batch.column("text").to_pylist()], pa.binary())
-        yield pa.RecordBatch.from_arrays([batch.column("id"), ids], ["id", "token_ids"])
+        ids = pa.array([pairs.encode(text or "") for text in batch.columns[-1].to_pylist()], pa.binary())
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*batch.schema.names[:-1], "token_ids"])
 
 
-def encode_texts(
-    docs: DataFrame, vocabulary_path: str, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
-    """``(id, token_ids)`` per row, ids packed as little-endian 32-bit integers.
+def encode_texts(docs: DataFrame, vocabulary_path: str, keep: list[str], text_col: str = "text") -> DataFrame:
+    """``keep`` plus ``token_ids``, packed as little-endian 32-bit integers.
 
     A null text counts as empty and has no tokens.  Repeated rows and null ids
-    stay as they are; other columns are ignored.
+    stay as they are.
     """
     pairs = BytePairs.from_file(vocabulary_path)
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    id_type = rows.schema["id"].dataType.simpleString()
-    encoded = rows.mapInArrow(partial(_encode_batches, pairs=pairs), f"id {id_type}, token_ids binary")
-    return encoded.withColumnRenamed("id", id_col)
+    rows = docs.select(*keep, F.col(text_col).alias("_text"))
+    schema = T.StructType(rows.schema[:-1].fields).add("token_ids", "binary")
+    return rows.mapInArrow(partial(_encode_batches, pairs=pairs), schema)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary_path: str, ids_col: str = "token_ids") -> DataFrame:
@@ -195,8 +193,7 @@ def decode_tokens(encoded: DataFrame, vocabulary_path: str, ids_col: str = "toke
             texts = pa.array([None if i is None else pairs.decode(i) for i in ids], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded_text"])
 
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
-    return encoded.mapInArrow(decode, f"{fields}, decoded_text string")
+    return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields]).add("decoded_text", "string"))
 
 
 def vocabulary_file(folder: str | None = None) -> str:
@@ -206,7 +203,7 @@ def vocabulary_file(folder: str | None = None) -> str:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of ids and of the decoded text."""
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary_file())
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary_file(), ["doc_id"])
     return decode_tokens(encoded, vocabulary_file()).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),

@@ -136,7 +136,7 @@ def learn_languages(
 
 def _predict(batches: Iterator[pa.RecordBatch], model: LanguageCodes | None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        column = batch.column("text")
+        column = batch.columns[-1]
         has_letter = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
         names = np.full(len(column), UNKNOWN, object)
         best, second = np.zeros(len(column)), np.zeros(len(column))
@@ -158,7 +158,7 @@ def predict_languages(docs: DataFrame, model: LanguageCodes | None, keep: list[C
     A null text, a text without a letter, and every text when there is no
     model get ``und`` with score 0.  Repeated rows get the same answer.
     """
-    rows = docs.select(*keep, F.col(text_col).alias("text"))
+    rows = docs.select(*keep, F.col(text_col).alias("_text"))
     schema = T.StructType(rows.schema[:-1].fields).add("lang_pred", "string")
     schema = schema.add("score", "double").add("ambiguous", "boolean")
     return rows.mapInArrow(partial(_predict, model=model), schema)

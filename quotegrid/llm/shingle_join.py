@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotegrid.llm.components import connected_components
+from quotegrid.llm.key_filter import with_match
 from quotegrid.llm.words import TextBytes, mix, pair_hash, slices, text_bytes, word_hashes
 from quotegrid.sources.tables import read_table
 
@@ -241,6 +242,8 @@ def _texts_of_sets(rows: DataFrame, described: DataFrame, wanted: DataFrame) ->
     """``(set_key, text)``: one text for each wanted set."""
     chosen = described.join(wanted, "set_key", "left_semi").groupBy("set_key")
     chosen = chosen.agg(F.min(F.struct("id", "digest")).alias("row")).select("set_key", "row.*")
+    chosen = chosen.checkpoint()
+    rows = with_match(rows, F.col("digest"), chosen, "digest", "maybe").filter("maybe")
     same_row = rows["id"].eqNullSafe(chosen["id"]) & (rows["digest"] == chosen["digest"])
     found = rows.join(chosen, same_row).select("set_key", "text")
     return found.groupBy("set_key").agg(F.first("text").alias("text")).checkpoint()

@@ -86,6 +86,28 @@ def _thresholds(placed: DataFrame, targets: DataFrame) -> DataFrame:
     return bounds.withColumn("threshold", F.shiftleft(F.col("bucket") + nearer_with, last_shift))
 
 
+def _place(id_col: str, text_col: str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(id_col, text_col), 64 - PLACE_BITS)
+
+
+def _copies(most_repeats: int) -> Column:
+    taken = F.col("repeats") + (F.col("place") < F.col("threshold")).cast("long")
+    return F.least(taken, F.lit(most_repeats)).cast("int")
+
+
+def _plan(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: Sequence[int], most_repeats: int):
+    """Narrow rows with size and place, and what each source gives."""
+    placed = docs.select(
+        F.col(id_col).alias("id"),
+        F.col(source_col).alias("source"),
+        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        _place(id_col, text_col).alias("place"),
+    ).checkpoint()
+    sizes = placed.groupBy("source").agg(F.sum("size").alias("source_size"))
+    bounds = _thresholds(placed, source_targets(sizes, weights, most_repeats))
+    return placed, bounds.withColumnRenamed("source", "of")
+
+
 def mix_sources(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -102,23 +124,35 @@ def mix_sources(
     its own.  The place depends on id and text alone, so reruns agree and
     rows that repeat are taken alike.  Other columns are ignored.
     """
-    place = F.shiftrightunsigned(F.xxhash64(id_col, text_col), 64 - PLACE_BITS)
-    placed = docs.select(
-        F.col(id_col).alias("id"),
-        F.col(source_col).alias("source"),
-        F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        place.alias("place"),
-    ).checkpoint()
-    sizes = placed.groupBy("source").agg(F.sum("size").alias("source_size"))
-    bounds = _thresholds(placed, source_targets(sizes, weights, most_repeats))
-    copies = F.col("repeats") + (F.col("place") < F.col("threshold")).cast("long")
-    mixed = placed.join(bounds.withColumnRenamed("source", "of"), placed["source"].eqNullSafe(F.col("of")))
-    return mixed.withColumn("copies", F.least(copies, F.lit(most_repeats))).select(
+    placed, bounds = _plan(docs, id_col, text_col, source_col, weights, most_repeats)
+    mixed = placed.join(bounds, placed["source"].eqNullSafe(bounds["of"]))
+    return mixed.withColumn("copies", _copies(most_repeats)).select(
         F.col("id").alias(id_col), "source", "size", "source_size", "target", "copies",
         (F.col("size") * F.col("copies")).alias("taken"),
     )
 
 
+def take_mix(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    source_col: str = "source",
+    weights: Sequence[int] = (5, 2, 1),
+    most_repeats: int = 3,
+) -> DataFrame:
+    """The rows of ``docs`` as often as :func:`mix_sources` takes them, with their columns.
+
+    Rows only meet what their source gives, so texts aren't shuffled.
+    """
+    _, bounds = _plan(docs, id_col, text_col, source_col, weights, most_repeats)
+    bounds = bounds.select(F.struct("of", "repeats", "threshold").alias("mix"))
+    rows = docs.select(F.struct("*").alias("doc"), _place(id_col, text_col).alias("place"))
+    mixed = rows.join(bounds, F.col("doc").getField(source_col).eqNullSafe(F.col("mix.of")))
+    mixed = mixed.select("doc", "place", "mix.repeats", "mix.threshold")
+    again = F.explode(F.array_repeat(F.lit(0), _copies(most_repeats)))
+    return mixed.select("doc", again.alias("copy")).select("doc.*")
+
+
 def corpus_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of all sources, weighted 5, 2, 1 in turn, takes from each document."""
     mixed = mix_sources(read_table(spark, data_dir, "documents"))

@@ -36,7 +36,7 @@ def odd_texts():
 def test_same_ids_and_texts_as_the_library(spark, library, pairs):
     texts = [*odd_texts(), None]
     rows = spark.createDataFrame([(n, t, b"clash") for n, t in enumerate(texts)], "doc_id long, text string, token_ids binary")
-    found = decode_tokens(encode_texts(rows, vocabulary_file()), vocabulary_file()).collect()
+    found = decode_tokens(encode_texts(rows, vocabulary_file(), ["doc_id"]), vocabulary_file()).collect()
     assert len(found) == len(texts)
     for row in found:
         ids = library_ids(library, texts[row.doc_id] or "")
@@ -64,4 +64,4 @@ def test_scan_and_heap_agree(pairs):
 def test_undecodable_ids_and_no_rows(spark, library, pairs):
     ids = library_ids(library, "日本")[:1]
     assert pairs.decode(np.array(ids, "<u4").tobytes()) == library.decode(ids, skip_special_tokens=False)
-    assert encode_texts(spark.createDataFrame([], "doc_id long, text string"), vocabulary_file()).collect() == []
+    assert encode_texts(spark.createDataFrame([], "doc_id long, text string"), vocabulary_file(), ["text"]).collect() == []

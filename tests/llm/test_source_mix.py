@@ -1,10 +1,11 @@
 """Source mixing against targets that are worked out by repeated resharing."""
 
 import random
+from collections import Counter
 
 import pytest
 
-from quotegrid.llm.source_mix import mix_sources
+from quotegrid.llm.source_mix import mix_sources, take_mix
 
 SCHEMA = "doc_id long, text string, source string, target string"
 
@@ -32,6 +33,8 @@ def test_targets_and_taken_words(spark):
     again = mix_sources(spark.createDataFrame(rows[::-1], SCHEMA).repartition(5)).collect()
     assert sorted(map(tuple, found), key=str) == sorted(map(tuple, again), key=str)
     assert len(found) == len(rows)
+    rows_taken = Counter(r.doc_id for r in take_mix(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert rows_taken == Counter({r.doc_id: r.copies for r in found if r.copies})
     sizes, taken, target = {}, {}, {}
     for r in found:
         sizes[r.source] = sizes.get(r.source, 0) + r.size
