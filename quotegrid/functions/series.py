@@ -33,8 +33,3 @@ def series_high(prices: str | Column) -> Column:
 def series_low(prices: str | Column) -> Column:
     """Smallest non-NULL element; NULL for a NULL, empty or all-NULL array."""
     return F.array_min(_col(prices))
-
-
-def nested_price_array(struct_col: str = "sparkline_in_7d") -> Column:
-    """The price array inside the series struct; NULL when the struct is NULL."""
-    return F.col(f"{struct_col}.price")

@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 
 ISO_TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
-_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+_ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 # Snapshot files are named by their UTC fetch time.
 SNAPSHOT_NAME_PATTERN = (
     r"^crypto_market_data_raw_([0-9]{4}-[0-9]{2}-[0-9]{2})_"
-    r"([0-9]{2})-([0-9]{2})-([0-9]{2})\.json$"
+    r"([0-9]{2})-([0-9]{2})-([0-9]{2})\.json\z"
 )
 
 

@@ -212,11 +212,6 @@ def guarded_ratio(history: DataFrame) -> DataFrame:
 
 
 
-def current_statistics(history: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The two current-date tables and the latest date (one-row frame)."""
-    return current_price_ranking(history), current_market_cap_order(history), latest_date(history)
-
-
 def daily_price_changes(history: DataFrame) -> DataFrame:
     """Each coin's closing price per date and its change since the previous date.
 
@@ -257,3 +252,25 @@ def daily_price_changes(history: DataFrame) -> DataFrame:
             F.when(F.col("previous_close") != 0, F.col("previous_close")),
         ).alias("price_change_pct"),
     )
+
+
+def reconcile(archived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per date, the coins seen by either table and how many both have.
+
+    A coin counts once per date.  Each side is reduced to its distinct
+    (coin, date) pairs map-side before the two meet in one aggregate.
+    """
+
+    def days(rows: DataFrame, side: str) -> DataFrame:
+        known = rows.select("id", PARTITION_COLUMN).dropna().distinct()
+        return known.select("*", *(F.lit(side == s).alias(s) for s in ("archived", "stored")))
+
+    both = days(archived, "archived").union(days(stored, "stored"))
+    both = both.groupBy("id", PARTITION_COLUMN).agg(F.max("archived").alias("archived"), F.max("stored").alias("stored"))
+    return both.groupBy(PARTITION_COLUMN).agg(
+        F.count_if("archived").alias("archived_coins"),
+        F.count_if("stored").alias("stored_coins"),
+        F.count_if(F.col("archived") & F.col("stored")).alias("matched_coins"),
+        F.count_if(~F.col("stored")).alias("missing_coins"),
+        F.count_if(~F.col("archived")).alias("unarchived_coins"),
+    )

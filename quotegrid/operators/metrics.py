@@ -224,15 +224,6 @@ def peak_ratio_rows(history: DataFrame, key: str = "name") -> DataFrame:
     return with_rank(peak, "vol_market_ratio", "vol_market_rank")
 
 
-def filter_non_zero(history: DataFrame, columns: Sequence[str] = ("total_volume", "market_cap")) -> DataFrame:
-    """Rows where every column is non-zero (the ratio's division guard)."""
-    cond = None
-    for c in columns:
-        term = F.col(c) != 0
-        cond = term if cond is None else cond & term
-    return history.filter(cond)
-
-
 def avg_market_cap_table(history: DataFrame, key: str = "name") -> DataFrame:
     """``(key, avg_market_cap, avg_market_cap_rank)`` over every asset."""
     metrics = asset_metrics(history, key).select(key, "avg_market_cap")
@@ -253,11 +244,6 @@ def volume_ratio_table(history: DataFrame, key: str = "name") -> DataFrame:
     )
 
 
-def aggregate_statistics(history: DataFrame, key: str = "name") -> tuple[DataFrame, DataFrame]:
-    """The two ranked average tables: mean cap and rounded mean price."""
-    return avg_market_cap_table(history, key), avg_price_table(history, key)
-
-
 def join_metric_tables(
     avg_market_cap: DataFrame,
     avg_price: DataFrame,

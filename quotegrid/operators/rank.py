@@ -38,9 +38,10 @@ from pyspark.sql import functions as F
 from quotegrid.operators.joins import null_safe_join
 
 # Bucket count: the session's shuffle parallelism, within these bounds.  The
-# bucket search costs log2(buckets) comparisons per distinct value.
+# bucket search costs some tens of comparisons per distinct value.
 MIN_BUCKETS = 2
-MAX_BUCKETS = 64
+MAX_BUCKETS = 4096
+TREE_LEAVES = 64
 _QUANTILE_ACCURACY = 10000
 
 
@@ -54,21 +55,27 @@ def default_buckets(df: DataFrame) -> int:
 
 
 def _bucket_of(value: Column, bounds: Column, n_bounds: int) -> Column:
-    """Number of boundaries strictly below ``value``, by binary search.
+    """Number of boundaries strictly below ``value``.
 
-    ``bounds`` is an ascending array of ``n_bounds`` elements.  The CASE tree
-    evaluates ``log2(n_bounds)`` comparisons per row.
+    ``bounds`` is an ascending array of ``n_bounds`` elements.  A CASE tree
+    searches every ``step``-th boundary by bisection, at most ``TREE_LEAVES`` of
+    them so that it stays small enough to compile; the few boundaries after the
+    one it finds are counted.
     """
+    step = -(-n_bounds // TREE_LEAVES)
 
     def search(lo: int, hi: int) -> Column:
         if lo >= hi:
             return F.lit(lo)
         mid = (lo + hi) // 2
         return F.when(
-            F.element_at(bounds, mid + 1) < value, search(mid + 1, hi)
+            F.element_at(bounds, (mid + 1) * step) < value, search(mid + 1, hi)
         ).otherwise(search(lo, mid))
 
-    return search(0, n_bounds)
+    if step == 1:
+        return search(0, n_bounds)
+    passed = search(0, n_bounds // step) * step
+    return passed + F.size(F.filter(F.slice(bounds, passed + 1, F.lit(step)), lambda b: b < value))
 
 
 def rank_table(

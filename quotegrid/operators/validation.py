@@ -149,22 +149,3 @@ def check_gate(report_row, min_survival: float = DEFAULT_MIN_SURVIVAL) -> None:
             f"{after} of {before} survived validation "
             f"(more than {min_survival:.0%} required)"
         )
-
-
-def filter_non_negative(df: DataFrame, columns: Sequence[str] = CRITICAL_COLUMNS) -> DataFrame:
-    """Rows where every column is ``>= 0`` (NULL fails; NaN passes, see below)."""
-    cond = None
-    for c in columns:
-        term = F.col(c) >= 0
-        cond = term if cond is None else cond & term
-    return df.filter(cond)
-
-
-def drop_missing(df: DataFrame, columns: Sequence[str] = CRITICAL_COLUMNS) -> DataFrame:
-    """Rows with no NULL or NaN in ``columns``; needed since ``NaN >= 0`` holds."""
-    return df.dropna(subset=list(columns))
-
-
-def filter_volume_below_cap(df: DataFrame) -> DataFrame:
-    """Rows whose volume is strictly below the cap."""
-    return df.filter(F.col("total_volume") < F.col("market_cap"))

@@ -10,7 +10,7 @@ the session's shared job folder and return what they wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotegrid.functions.timestamps import (
@@ -34,7 +34,6 @@ from quotegrid.operators.metrics import (
 )
 from quotegrid.operators.observations import dedup_observations, with_series_stats
 from quotegrid.operators.validation import (
-    quarantine,
     rejected_ids as rejected_ids_op,
     rejection_reason_counts as rejection_counts_op,
     valid_rows,
@@ -51,8 +50,8 @@ from quotegrid.schema import (
     TIMESTAMP_COLUMNS,
     measure_columns,
 )
-from quotegrid.sources.snapshots import land_snapshots, parse_snapshot_bodies
-from quotegrid.sources.history import overwrite_table
+from quotegrid.sources.snapshots import is_whole_json, land_snapshots, parse_snapshot_bodies
+from quotegrid.sources.history import replace_partitions
 from quotegrid.sources.tables import (
     LANDING_FILES,
     MARKET_SNAPSHOTS,
@@ -88,6 +87,11 @@ def _gated_valid(spark: SparkSession, raw: DataFrame) -> DataFrame:
     return pipeline.validate_and_stage(raw, work_dir(spark, "validated")).valid
 
 
+def _published_by_date(table: DataFrame, path: str) -> DataFrame:
+    replace_partitions(table, path)
+    return table.sparkSession.read.schema(table.schema).parquet(path).select(table.columns)
+
+
 # --- reports over the processed history -----------------------------------
 
 
@@ -108,15 +112,17 @@ def rank_current_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_price_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` highest-priced rows of the latest date, with price ranks."""
-    ranked = hist.current_price_ranking(_history(spark, data_dir))
-    return hist.top_n(
-        ranked,
+    top = hist.top_n(
+        hist.current_rows(_history(spark, data_dir)),
         n,
-        F.col("current_price_rank").asc(),
+        F.col("current_price").desc_nulls_last(),
         F.col("name").asc_nulls_last(),
         F.col("market_cap").desc_nulls_last(),
         F.col("total_volume").desc_nulls_last(),
     )
+    # Whatever is priced above a row of the top is in the top as well.
+    by_price = Window.orderBy(F.col("current_price").desc_nulls_last())
+    return top.withColumn("current_price_rank", F.rank().over(by_price))
 
 
 def avg_market_cap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,15 +186,20 @@ def daily_total_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_price_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every date's rows ranked by price, as each daily run would publish."""
-    return hist.daily_rankings(_history(spark, data_dir), "current_price", "current_price_rank")
+    """Every date's rows ranked by price, as each daily run would publish.
+
+    Written to a fresh folder, partitioned by date, and read back.
+    """
+    ranked = hist.daily_rankings(_history(spark, data_dir), "current_price", "current_price_rank")
+    return _published_by_date(ranked, work_dir(spark, "price-rankings"))
 
 
 def daily_market_cap_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every date's rows ranked by cap."""
-    return hist.daily_rankings(
+    """Every date's rows ranked by cap, written by date as the price ranking is."""
+    ranked = hist.daily_rankings(
         _history(spark, data_dir), "market_cap", "current_market_cap_rank"
     )
+    return _published_by_date(ranked, work_dir(spark, "cap-rankings"))
 
 
 def approx_daily_distinct_coins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,9 +312,7 @@ def rejection_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid observations with their rule flags, written beside the history."""
-    target = work_dir(spark, "quarantine")
-    overwrite_table(quarantine(_flagged(_raw(spark, data_dir))), target)
-    return spark.read.parquet(target)
+    return pipeline.quarantine_rejected(spark, _raw(spark, data_dir), work_dir(spark, "history"))
 
 
 def archive_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -420,7 +429,7 @@ def snapshot_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     described = files.select(
         "file_name",
         fetch_time_from_name("file_name").alias("fetched_at"),
-        F.json_array_length("body").cast("bigint").alias("records"),
+        F.when(is_whole_json("body"), F.json_array_length("body")).cast("bigint").alias("records"),
         F.size(
             F.array_distinct(
                 F.filter(F.transform(ids, lambda r: r["id"]), lambda i: i.isNotNull())
@@ -469,3 +478,9 @@ def snapshot_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         after.alias("rows_after"),
         ((before > 0) & (after > F.lit(0.1) * before)).alias("passed"),
     )
+
+
+def reconcile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, the coins of the raw archive and of the history, and where they differ."""
+    valid = valid_rows(_flagged(_raw(spark, data_dir)))
+    return hist.reconcile(valid, _history(spark, data_dir))

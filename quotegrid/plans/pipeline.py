@@ -29,10 +29,12 @@ from quotegrid.operators.validation import (
     QualityGateError,
     VALID,
     check_gate,
+    quarantine,
+    rejected_ids,
     validation_report,
     with_rule_flags,
 )
-from quotegrid.schema import PARTITION_COLUMN, PROCESSED_COLUMNS, SNAPSHOT_FILE
+from quotegrid.schema import PARTITION_COLUMN, PROCESSED_COLUMNS
 from quotegrid.sources.history import (
     append_partitioned,
     overwrite_partitioned,
@@ -43,8 +45,8 @@ from quotegrid.sources.history import (
 from quotegrid.sources.snapshots import (
     EmptySnapshotFolder,
     land_snapshots,
+    newest_snapshot_file,
     parse_snapshot_bodies,
-    read_landed_snapshots,
 )
 from quotegrid.sources.tables import work_dir
 
@@ -54,10 +56,11 @@ MATCH_COLUMNS = [c for c in PROCESSED_COLUMNS if c != "last_updated"]
 
 @dataclass
 class ValidationOutcome:
-    """Valid rows (staged) and the one-row quality report."""
+    """Valid rows (staged), the quality report and the ids without a valid row."""
 
     valid: DataFrame
     report: dict
+    rejected_ids: DataFrame
 
 
 def stage(df: DataFrame, folder: str) -> DataFrame:
@@ -74,14 +77,17 @@ def validate_and_stage(
     """Dedup, flag and stage ``records``, then apply the survival gate.
 
     Raises :class:`QualityGateError` before anything outside ``staging`` is
-    written.
+    written.  The report and the rejected ids are kept beside the staged rows,
+    as ``<staging>_report`` and ``<staging>_rejected_ids``, also when the gate
+    fails.
     """
     flagged = with_rule_flags(dedup_observations(records, keep_text_flag=True))
     staged = stage(flagged, staging)
-    report = validation_report(staged, min_survival).first()
+    report = stage(validation_report(staged, min_survival), f"{staging}_report").first()
+    rejected = stage(rejected_ids(staged), f"{staging}_rejected_ids")
     check_gate(report, min_survival)
     valid = staged.filter(F.col(VALID)).select(*PROCESSED_COLUMNS)
-    return ValidationOutcome(valid, report.asDict())
+    return ValidationOutcome(valid, report.asDict(), rejected)
 
 
 def touched_dates(rows: DataFrame) -> list:
@@ -111,7 +117,7 @@ def process_latest(
     """Append the newest snapshot file's valid observations to the history.
 
     ``snapshot_files`` holds ``(file_name, body)`` rows, e.g. from
-    :func:`quotegrid.sources.snapshots.read_snapshot_files`.  Only the file
+    :func:`quotegrid.sources.snapshots.newest_snapshot_file`.  Only the file
     whose name sorts last is processed, deduplicated on its own and gated on
     its own.  Nothing stored is changed or deduplicated: a re-run appends
     again.  Returns the history as read back.
@@ -236,7 +242,7 @@ def publish_analytics(
 
     # Metrics and their three ranks are computed once and staged (one row
     # per asset); the four per-asset tables are projections of it.
-    staged = stage(ranked_metrics(asset_metrics(history)), f"{root}/_metrics")
+    staged = stage(ranked_metrics(asset_metrics(history)), work_dir(spark, "metrics"))
     overwrite_table(
         staged.select("name", "avg_market_cap", "avg_market_cap_rank"),
         f"{root}/avg_market_cap_ranking",
@@ -291,15 +297,42 @@ def run_pipeline(
     whose name sorts last is then processed and gated, as the daily run does.
     """
     land_snapshots(records, landing_root)
-    # The newest name comes from the input's name column (a narrow scan);
-    # the landed folder is then listed and read for that snapshot only.
-    newest = records.agg(F.max(SNAPSHOT_FILE)).first()[0]
-    if newest is None:
-        raise EmptySnapshotFolder("no snapshot was landed")
-    latest = read_landed_snapshots(spark, landing_root, newest)
-    outcome = validate_and_stage(latest, work_dir(spark, "pipeline-staging"), min_survival)
-    append_partitioned(outcome.valid, history_path)
-    return publish_analytics(spark, read_history(spark, history_path), analytics_root)
+    newest = newest_snapshot_file(spark, landing_root)
+    return run_daily_job(spark, newest, history_path, analytics_root, min_survival)
+
+
+def catch_up_daily_runs(
+    spark: SparkSession,
+    snapshot_files: DataFrame,
+    history_path: str,
+    analytics_root: str,
+    min_survival: float = DEFAULT_MIN_SURVIVAL,
+) -> tuple[DataFrame | None, dict[str, str]]:
+    """One daily run per snapshot file, in name order, all publishing to one place.
+
+    A file that fails its gate adds and publishes nothing, and the next one
+    follows.  Returns the published current-price table (None if no run
+    succeeded) and what failed, by file name.  The names, one per fetch, are
+    the only thing that comes to the driver.
+    """
+    failed = {}
+    names = [r[0] for r in snapshot_files.select("file_name").distinct().orderBy("file_name").collect()]
+    for name in names:
+        try:
+            run_daily_job(spark, snapshot_files.filter(F.col("file_name") == name), history_path, analytics_root, min_survival)
+        except QualityGateError as exc:
+            failed[name] = str(exc)
+    if len(failed) == len(names):
+        return None, failed
+    published = spark.read.parquet(f"{analytics_root.rstrip('/')}/current_price_ranking")
+    return published, failed
+
+
+def quarantine_rejected(spark: SparkSession, records: DataFrame, history_path: str) -> DataFrame:
+    """Write observations that fail validation to ``<history_path>_quarantine``."""
+    target = f"{history_path.rstrip('/')}_quarantine"
+    overwrite_table(quarantine(with_rule_flags(dedup_observations(records, keep_text_flag=True))), target)
+    return spark.read.parquet(target)
 
 
 __all__ = [

@@ -20,11 +20,10 @@ re-executed batch add nothing, so stopping and restarting, replaying a
 batch, or landing the same content under a new name all leave the history
 as a single run would.  One writer per history is assumed.
 
-Optionally the per-date row coverage of the history is kept current: a base
-table is taken from the stored history on the first run, and each batch
-writes the coverage of the rows it adds, keyed by batch id, *before* it
-appends them; a replayed batch that finds its rows stored writes no delta
-and keeps the one it wrote before.
+Optionally the per-date row coverage of the history is kept current: after
+each append, the dates that the batch's files touch are counted again from the
+stored history.  A batch that was interrupted half-way through its append is
+run again by the stream, and so are its counts.
 """
 
 from __future__ import annotations
@@ -50,9 +49,6 @@ from quotegrid.sources.history import append_partitioned, read_history, replace_
 from quotegrid.sources.snapshots import SNAPSHOT_GLOB, parse_snapshot_bodies
 
 
-DEFAULT_MAX_FILES_PER_TRIGGER = 1000
-
-
 @dataclass
 class IngestPaths:
     """Where an incremental ingest keeps its state and outputs."""
@@ -92,6 +88,9 @@ def batch_candidates(
         F.count(F.lit(1)).alias("rows_before"),
         F.count_if(F.col(VALID)).alias("rows_after"),
     )
+    # A file without records has no observations, and is reported all the same.
+    names = files.select(F.col("file_name").alias(SNAPSHOT_FILE)).distinct()
+    report = names.join(report, SNAPSHOT_FILE, "left").fillna(0, ["rows_before", "rows_after"])
     report = report.withColumn(
         "passed", gate_passes(F.col("rows_after"), F.col("rows_before"), min_survival)
     )
@@ -134,10 +133,10 @@ def _process_batch(spark: SparkSession, paths: IngestPaths, min_survival: float)
         stored = read_history(spark, paths.history).filter(dates_filter(dates))
         drop_stored(candidates, stored).write.mode("overwrite").parquet(f"{staging}/added")
         added = spark.read.parquet(f"{staging}/added")
-        if paths.coverage is not None:
-            delta = daily_coverage(added).withColumn("batch_id", F.lit(batch_id))
-            replace_partitions(delta, f"{paths.coverage}/deltas", "batch_id")
         append_partitioned(added, paths.history)
+        if paths.coverage is not None and dates:
+            now = read_history(spark, paths.history).filter(dates_filter(dates))
+            replace_partitions(daily_coverage(now), paths.coverage)
 
     return run
 
@@ -146,21 +145,16 @@ def ingest_incremental(
     spark: SparkSession,
     paths: IngestPaths,
     min_survival: float = DEFAULT_MIN_SURVIVAL,
-    max_files_per_trigger: int | None = DEFAULT_MAX_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Ingest every file landed so far, then return the history read back.
 
-    A backlog is taken in micro-batches of at most ``max_files_per_trigger``
-    files, so one batch never has to hold the whole landing folder.
+    All files that a run finds make one batch, so that among them the name
+    decides, not the time they were written, which of two equal observations
+    is kept.
     """
-    if paths.coverage is not None and not _exists(spark, f"{paths.coverage}/base"):
-        daily_coverage(read_history(spark, paths.history)).write.mode(
-            "overwrite"
-        ).parquet(f"{paths.coverage}/base")
-    reader = spark.readStream
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.text(
+    if paths.coverage is not None and not _exists(spark, paths.coverage):
+        replace_partitions(daily_coverage(read_history(spark, paths.history)), paths.coverage)
+    stream = spark.readStream.text(
         f"{paths.landing.rstrip('/')}/{SNAPSHOT_GLOB}", wholetext=True
     ).select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("body"))
     query = (
@@ -179,16 +173,8 @@ def ingest_report(spark: SparkSession, paths: IngestPaths) -> DataFrame:
 
 
 def streamed_coverage(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """Per-date row coverage: the base table plus every batch's delta."""
+    """Per-date row coverage of the history, as the ingest keeps it."""
     if paths.coverage is None:
         raise ValueError("the ingest was not asked to keep coverage")
-    base = spark.read.parquet(f"{paths.coverage}/base")
-    parts = base
-    if _exists(spark, f"{paths.coverage}/deltas"):
-        deltas = spark.read.parquet(f"{paths.coverage}/deltas").select(
-            PARTITION_COLUMN, "coin_count"
-        )
-        parts = base.unionByName(deltas)
-    return parts.groupBy(PARTITION_COLUMN).agg(
-        F.sum("coin_count").cast("bigint").alias("coin_count")
-    )
+    schema = f"coin_count bigint, {PARTITION_COLUMN} date"
+    return spark.read.schema(schema).parquet(paths.coverage).select(PARTITION_COLUMN, "coin_count")

@@ -28,7 +28,6 @@ def spark():
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quotegrid-ckpt-"))
-        session.conf.set("spark.checkpoint.dir", session.sparkContext.getCheckpointDir())
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

@@ -133,18 +133,84 @@ def test_stream_ingest_survives_restart_and_replay(spark, scratch):
     assert coverage == expected
 
 
-def test_stream_one_file_per_batch_equals_one_batch(spark, scratch):
+def test_file_names_decide_whatever_the_write_times(spark, scratch):
     rows = golden_rows()
     results = []
-    for per_trigger in (1, None):
-        base = os.path.join(scratch, f"run-{per_trigger}")
+    for times in ((1, 2, 3), (3, 2, 1)):
+        base = os.path.join(scratch, f"run-{times[0]}")
         os.makedirs(base)
         history = _history(spark, base, rows[:4])
         landing = os.path.join(base, "landing")
         os.makedirs(landing)
-        _land(landing, "crypto_market_data_raw_2024-03-02_00-00-00.json", rows[4:8])
-        _land(landing, "crypto_market_data_raw_2024-03-02_06-00-00.json", rows[6:10])
-        _land(landing, "crypto_market_data_raw_2024-03-02_12-00-00.json", rows[4:10])
+        later = [dict(r, last_updated="2024-03-02T09:00:00Z") for r in rows[4:8]]
+        for hour, (time, content) in enumerate(zip(times, (rows[4:8], later, rows[4:10]), strict=True)):
+            name = f"crypto_market_data_raw_2024-03-02_0{hour}-00-00.json"
+            _land(landing, name, content)
+            os.utime(os.path.join(landing, name), (1e9 + time, 1e9 + time))
         paths = IngestPaths(landing, history, os.path.join(base, "ckpt"), os.path.join(base, "state"))
-        results.append(_multiset(ingest_incremental(spark, paths, max_files_per_trigger=per_trigger)))
+        results.append(_multiset(ingest_incremental(spark, paths)))
     assert results[0] == results[1]
+
+
+def test_interrupted_append_is_made_good(spark, scratch):
+    """Part of a batch is stored already when the stream runs it again."""
+    history = _history(spark, scratch, golden_rows()[:4])
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    paths = IngestPaths(landing, history, os.path.join(scratch, "ckpt"),
+                        os.path.join(scratch, "state"), os.path.join(scratch, "coverage"))
+    new = [dict(golden_rows()[0], id=f"n{d}", name=f"N{d}", last_updated=f"2024-05-0{d}T00:00:00Z") for d in (1, 2)]
+    _land(landing, "crypto_market_data_raw_2024-05-01_00-00-00.json", "[]")
+    ingest_incremental(spark, paths)
+    half = pipeline.validate_and_stage(raw_frame(spark, new[:1]), os.path.join(scratch, "half")).valid
+    append_partitioned(half, history)
+    _land(landing, "crypto_market_data_raw_2024-05-03_00-00-00.json", new)
+    after = ingest_incremental(spark, paths)
+    assert after.filter("id like 'n%'").count() == 2
+    kept = {r.updated_date: r.coin_count for r in streamed_coverage(spark, paths).collect()}
+    assert kept == {r.updated_date: r.coin_count for r in daily_coverage(after).collect()}
+    report = {r.snapshot_file: (r.rows_before, r.passed) for r in ingest_report(spark, paths).collect()}
+    assert report["crypto_market_data_raw_2024-05-01_00-00-00.json"] == (0, False)
+
+
+def test_daily_runs_on_two_days_publish_to_one_place(spark, scratch):
+    history, analytics = _history(spark, scratch), os.path.join(scratch, "analytics")
+    landing = os.path.join(scratch, "landed")
+    for day in (5, 6, 6):
+        name = f"crypto_market_data_raw_2024-03-0{day}_00-00-00.json"
+        new = [dict(golden_rows()[0], id=i, name=i, last_updated=f"2024-03-0{day}T00:00:00Z", snapshot_file=name) for i in "xy"]
+        board = pipeline.run_pipeline(spark, raw_frame(spark, new), landing, history, analytics)
+        names = {r.name for r in board.collect()}
+        assert {"x", "y"} <= names and board.count() == len(names)
+    assert sorted(n for n in os.listdir(landing) if n.endswith(".json")) == [
+        f"crypto_market_data_raw_2024-03-0{day}_00-00-00.json" for day in (5, 6)
+    ]
+    stored = read_history(spark, history)
+    for table in pipeline.ANALYTICS_TABLES:
+        published = spark.read.parquet(os.path.join(analytics, table))
+        if table.startswith("current"):
+            dates = {str(r[0]): r[1] for r in published.groupBy("updated_date").count().collect()}
+            # the second day was run twice, and appended twice
+            assert dates == {"2024-03-05": 2, "2024-03-06": 4}
+        else:
+            assert published.count() == published.select("name").distinct().count() > 2
+    assert stored.filter("updated_date = '2024-03-06'").count() == 4
+
+
+def test_validation_delivers_report_and_rejected_ids(spark, scratch):
+    bad = record(id="bad", current_price=-1.0, last_updated="2024-03-05T00:00:00Z")
+    outcome = pipeline.validate_and_stage(raw_frame(spark, [*golden_rows(), bad]), os.path.join(scratch, "run"))
+    assert "bad" in {r[0] for r in outcome.rejected_ids.collect()}
+    assert outcome.report["rows_before"] > outcome.report["rows_after"] == outcome.valid.count()
+    written = spark.read.parquet(os.path.join(scratch, "run_report")).first()
+    assert written.rows_before == outcome.report["rows_before"]
+
+
+def test_catching_up_skips_failing_files(spark, scratch):
+    history, analytics = _history(spark, scratch), os.path.join(scratch, "analytics")
+    days = [[dict(golden_rows()[0], id="n", name="N", last_updated=f"2024-04-0{d}T00:00:00Z")] for d in (1, 2)]
+    names = [f"crypto_market_data_raw_2024-04-0{d}_00-00-00.json" for d in (1, 2, 3)]
+    files = _files(spark, list(zip(names, [*map(_body, days), "[]"], strict=True)))
+    published, failed = pipeline.catch_up_daily_runs(spark, files, history, analytics)
+    assert list(failed) == names[2:]
+    assert sorted(str(r.updated_date) for r in published.collect()) == ["2024-04-01", "2024-04-02"]

@@ -29,3 +29,11 @@ def test_distributed_rank_equals_window_rank(spark, groups, descending, buckets)
 def test_rank_of_empty_frame(spark):
     df = spark.createDataFrame([], "v double")
     assert with_rank(df, "v", "r").count() == 0
+
+
+def test_many_buckets_give_the_same_ranks(spark):
+    rows = spark.range(3000).selectExpr("id", "cast(id * id % 977 as double) as v")
+    for buckets in (65, 200, 1000):
+        ranked = with_rank(rows, "v", "r", buckets=buckets)
+        expected = rows.selectExpr("id", "rank() over (order by v desc) as e")
+        assert ranked.join(expected, "id").filter("r <> e").count() == 0
