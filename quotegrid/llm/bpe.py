@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quotegrid.llm.words import small_batches
 from quotegrid.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -32,7 +33,7 @@ PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 SHORT_PIECE = 64
 
 # Merged pieces kept per task; the memory is started afresh when it is full.
-KEPT_PIECES = 500_000
+KEPT_PIECES = 200_000
 
 _NO_RANK = sys.maxsize
 
@@ -166,7 +167,7 @@ class BytePairs:
 
 
 def _encode_batches(batches: Iterator[pa.RecordBatch], pairs: BytePairs) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         ids = pa.array([pairs.encode(text or "") for text in batch.columns[-1].to_pylist()], pa.binary())
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*batch.schema.names[:-1], "token_ids"])
 
@@ -185,10 +186,10 @@ def encode_texts(docs: DataFrame, vocabulary_path: str, keep: list[str], text_co
 
 def decode_tokens(encoded: DataFrame, vocabulary_path: str, ids_col: str = "token_ids") -> DataFrame:
     """Add ``decoded_text`` to rows that hold packed token ids; null stays null."""
-    pairs = BytePairs.from_file(vocabulary_path)
+    pairs, place = BytePairs.from_file(vocabulary_path), encoded.columns.index(ids_col)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, place):
             ids = batch.column(ids_col).to_pylist()
             texts = pa.array([None if i is None else pairs.decode(i) for i in ids], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded_text"])

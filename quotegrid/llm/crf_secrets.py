@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotegrid.llm.words import TextBytes, mix, slices, text_bytes
+from quotegrid.llm.words import TextBytes, mix, slices, small_batches, text_bytes
 from quotegrid.sources.tables import read_table
 
 TAGGED = "tagged"
@@ -294,7 +294,7 @@ def _find(column: pa.Array, field: Field) -> Iterator[list[Span]]:
 
 def _add_spans(batches: Iterator[pa.RecordBatch], field: Field) -> Iterator[pa.RecordBatch]:
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-    for batch in batches:
+    for batch in small_batches(batches):
         found = [[{"kind": s.kind, "start": s.start, "end": s.end} for s in spans] for spans in _find(batch.columns[-1], field)]
         yield pa.RecordBatch.from_arrays(
             [*batch.columns[:-1], pa.array(found, kind)], [*batch.schema.names[:-1], "secrets"]
@@ -314,9 +314,8 @@ def find_secrets(docs: DataFrame, field: Field, keep: list[Column | str], text_c
     return rows.mapInArrow(partial(_add_spans, field=field), schema)
 
 
-def _mask(batches: Iterator[pa.RecordBatch], field: Field, text_col: str, mark: str) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        place = batch.schema.get_field_index(text_col)
+def _mask(batches: Iterator[pa.RecordBatch], field: Field, place: int, mark: str) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, place):
         column = batch.column(place)
         masked = []
         for text, spans in zip(column.to_pylist(), _find(column, field), strict=True):
@@ -333,7 +332,7 @@ def _mask(batches: Iterator[pa.RecordBatch], field: Field, text_col: str, mark:
 
 def mask_secrets(docs: DataFrame, field: Field, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
     """The same rows with every secret in ``text_col`` replaced by ``mark``."""
-    return docs.mapInArrow(partial(_mask, field=field, text_col=text_col, mark=mark), docs.schema)
+    return docs.mapInArrow(partial(_mask, field=field, place=docs.columns.index(text_col), mark=mark), docs.schema)
 
 
 def corpus_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotegrid.llm.words import TextBytes, text_bytes
+from quotegrid.llm.words import TextBytes, small_batches, text_bytes
 from quotegrid.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -129,13 +129,14 @@ def learn_languages(
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
     counts = rows.groupBy("lang").count()
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    chosen = rows.join(counts, "lang").filter(draw * F.col("count") < per_language)
+    # One row per language: small enough to meet the texts where they are.
+    chosen = rows.join(F.broadcast(counts), "lang").filter(draw * F.col("count") < per_language)
     sample = chosen.select("lang", "text").distinct().orderBy("lang", "text").collect()
     return LanguageCodes.learn([r.text for r in sample], [r.lang for r in sample]) if sample else None
 
 
 def _predict(batches: Iterator[pa.RecordBatch], model: LanguageCodes | None) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         column = batch.columns[-1]
         has_letter = pc.fill_null(pc.match_substring_regex(column, r"\p{L}"), False).to_numpy(zero_copy_only=False)
         names = np.full(len(column), UNKNOWN, object)

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotegrid.llm.words import mix, pair_hash, slices, text_bytes
+from quotegrid.llm.words import mix, pair_hash, slices, small_batches, text_bytes
 from quotegrid.sources.tables import read_table
 
 # Notices by license, as projects print them.
@@ -183,7 +183,7 @@ def _scan(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.Record
     kind = pa.list_(pa.struct([
         ("license", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("coverage", pa.float64()),
     ]))
-    for batch in batches:
+    for batch in small_batches(batches):
         texts, matches = text_bytes(batch.columns[-1]), []
         for first, last in slices(texts):
             base = texts.offsets[first]

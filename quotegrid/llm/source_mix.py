@@ -23,6 +23,9 @@ PLACE_BITS = 60
 BUCKET_BITS = 10
 HISTOGRAMS = 4
 
+# Up to so many sources, their thresholds are sent to all tasks.
+BROADCAST_SOURCES = 100_000
+
 
 def source_targets(sizes: DataFrame, weights: Sequence[int], most_repeats: int) -> DataFrame:
     """Add ``target``: the words each source should give.
@@ -142,10 +145,13 @@ def take_mix(
 ) -> DataFrame:
     """The rows of ``docs`` as often as :func:`mix_sources` takes them, with their columns.
 
-    Rows only meet what their source gives, so texts aren't shuffled.
+    Rows only meet what their source gives, so texts aren't shuffled unless
+    there are very many sources.
     """
     _, bounds = _plan(docs, id_col, text_col, source_col, weights, most_repeats)
     bounds = bounds.select(F.struct("of", "repeats", "threshold").alias("mix"))
+    if bounds.count() <= BROADCAST_SOURCES:
+        bounds = F.broadcast(bounds)
     rows = docs.select(F.struct("*").alias("doc"), _place(id_col, text_col).alias("place"))
     mixed = rows.join(bounds, F.col("doc").getField(source_col).eqNullSafe(F.col("mix.of")))
     mixed = mixed.select("doc", "place", "mix.repeats", "mix.threshold")

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 # Texts are hashed in slices of about this many bytes, which bounds the
 # temporary arrays; a longer text makes a slice of its own.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -70,6 +70,13 @@ def slices(texts: TextBytes, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
         first = last
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: int = -1) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``SLICE_BYTES`` of text in ``column``."""
+    for batch in batches:
+        for first, last in slices(text_bytes(batch.columns[column])):
+            yield batch.slice(first, last - first)
+
+
 def word_hashes(texts: TextBytes, first: int, last: int) -> Words:
     """64-bit hashes of the words of texts ``first`` to ``last``, A-Z lower-cased."""
     offsets = texts.offsets[first : last + 1]
