@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotegrid.llm.bpe import decode_tokens, encode_texts, vocabulary_file
+from quotegrid.llm.bpe import encode_texts, vocabulary_file
 from quotegrid.llm.crf_secrets import learn_secrets, mask_secrets
 from quotegrid.llm.key_filter import with_match
 from quotegrid.llm.language_codes import UNKNOWN, learn_languages, predict_languages
@@ -51,8 +51,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    encoded = encode_texts(docs, vocabulary_file(), ["doc_id", "lang", "source", "text"])
-    decoded = decode_tokens(encoded, vocabulary_file())
+    decoded = encode_texts(docs, vocabulary_file(), ["doc_id", "lang", "source", "text"], decode=True)
     intact = F.col("decoded_text") == F.coalesce("text", F.lit(""))
     n_tokens = (F.octet_length("token_ids") / 4).cast("long")
     return decoded.select("doc_id", "lang", "source", n_tokens.alias("n_tokens"), "token_ids", intact.alias("intact"))

@@ -166,22 +166,31 @@ class BytePairs:
         return b"".join(map(self.tokens.__getitem__, memoryview(ids).cast("I"))).decode("utf-8", "replace")
 
 
-def _encode_batches(batches: Iterator[pa.RecordBatch], pairs: BytePairs) -> Iterator[pa.RecordBatch]:
+def _encode_batches(batches: Iterator[pa.RecordBatch], pairs: BytePairs, decode: bool) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        ids = pa.array([pairs.encode(text or "") for text in batch.columns[-1].to_pylist()], pa.binary())
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids], [*batch.schema.names[:-1], "token_ids"])
+        ids = [pairs.encode(text or "") for text in batch.columns[-1].to_pylist()]
+        columns, names = [*batch.columns[:-1], pa.array(ids, pa.binary())], [*batch.schema.names[:-1], "token_ids"]
+        if decode:
+            columns.append(pa.array(map(pairs.decode, ids), pa.string()))
+            names.append("decoded_text")
+        yield pa.RecordBatch.from_arrays(columns, names)
 
 
-def encode_texts(docs: DataFrame, vocabulary_path: str, keep: list[str], text_col: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, vocabulary_path: str, keep: list[str], text_col: str = "text", decode: bool = False
+) -> DataFrame:
     """``keep`` plus ``token_ids``, packed as little-endian 32-bit integers.
 
+    With ``decode``, ``decoded_text`` is what the ids decode to, in the same pass.
     A null text counts as empty and has no tokens.  Repeated rows and null ids
     stay as they are.
     """
     pairs = BytePairs.from_file(vocabulary_path)
     rows = docs.select(*keep, F.col(text_col).alias("_text"))
     schema = T.StructType(rows.schema[:-1].fields).add("token_ids", "binary")
-    return rows.mapInArrow(partial(_encode_batches, pairs=pairs), schema)
+    if decode:
+        schema = schema.add("decoded_text", "string")
+    return rows.mapInArrow(partial(_encode_batches, pairs=pairs, decode=decode), schema)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary_path: str, ids_col: str = "token_ids") -> DataFrame:
@@ -204,8 +213,8 @@ def vocabulary_file(folder: str | None = None) -> str:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of ids and of the decoded text."""
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary_file(), ["doc_id"])
-    return decode_tokens(encoded, vocabulary_file()).select(
+    encoded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary_file(), ["doc_id"], decode=True)
+    return encoded.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

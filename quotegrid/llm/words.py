@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 # Texts are hashed in slices of about this many bytes, which bounds the
 # temporary arrays; a longer text makes a slice of its own.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True

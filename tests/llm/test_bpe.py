@@ -38,6 +38,8 @@ def test_same_ids_and_texts_as_the_library(spark, library, pairs):
     rows = spark.createDataFrame([(n, t, b"clash") for n, t in enumerate(texts)], "doc_id long, text string, token_ids binary")
     found = decode_tokens(encode_texts(rows, vocabulary_file(), ["doc_id"]), vocabulary_file()).collect()
     assert len(found) == len(texts)
+    both = encode_texts(rows, vocabulary_file(), ["doc_id"], decode=True).collect()
+    assert sorted(both) == sorted(found)
     for row in found:
         ids = library_ids(library, texts[row.doc_id] or "")
         assert np.frombuffer(row.token_ids, "<u4").tolist() == ids
