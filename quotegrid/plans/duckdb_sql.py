@@ -511,3 +511,90 @@ SELECT id, updated_date, close_price, observations, previous_date, previous_clos
          AS price_change_pct
 FROM lagged
 """
+
+HOURLY_SERIES_PRICES = f"""
+WITH series AS (
+  SELECT id, {_parse('last_updated')} AS seen, sparkline_in_7d.price AS prices FROM market_snapshots
+),
+placed AS (
+  SELECT id, seen, len(prices) AS n, unnest(prices) AS price, unnest(range(1, len(prices) + 1)) AS k
+  FROM series WHERE id IS NOT NULL AND seen IS NOT NULL
+)
+SELECT id, date_trunc('hour', seen) - to_hours(n - k) AS hour, max({{'seen': seen, 'price': price}}).price AS price,
+       min(price) AS low_price, max(price) AS high_price, count(DISTINCT seen) AS sources
+FROM placed WHERE price IS NOT NULL AND NOT isnan(price)
+GROUP BY ALL
+"""
+
+NAME_AND_SYMBOL_PERIODS = f"""
+WITH known AS (
+  SELECT id, {_parse('last_updated')} AS seen, name, symbol, image FROM market_snapshots
+  WHERE id IS NOT NULL AND name IS NOT NULL
+),
+states AS (
+  SELECT id, seen, name, symbol FROM known WHERE seen IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id, seen ORDER BY name, symbol NULLS LAST) = 1
+),
+changes AS (
+  SELECT *, (lag(name) OVER w IS DISTINCT FROM name OR lag(symbol) OVER w IS DISTINCT FROM symbol)::INT AS changed
+  FROM states WINDOW w AS (PARTITION BY id ORDER BY seen)
+),
+numbered AS (SELECT *, sum(changed) OVER (PARTITION BY id ORDER BY seen) AS period FROM changes),
+logos AS (
+  SELECT n.id, n.period, k.image FROM numbered n
+  JOIN known k ON k.id = n.id AND k.seen = n.seen AND k.name = n.name AND k.symbol IS NOT DISTINCT FROM n.symbol
+  WHERE k.image IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY n.id, n.period ORDER BY n.seen DESC, k.image) = 1
+),
+periods AS (SELECT id, period, min(seen) AS valid_from, min(name) AS name, min(symbol) AS symbol FROM numbered GROUP BY ALL)
+SELECT id, valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to, name, symbol, image
+FROM periods LEFT JOIN logos USING (id, period)
+"""
+
+LIKE_FOR_LIKE_CAP_INDEX = """
+WITH newest AS (
+  SELECT id, updated_date, market_cap FROM price_history WHERE id IS NOT NULL AND updated_date IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY id, updated_date ORDER BY last_updated DESC NULLS LAST, market_cap DESC) = 1
+),
+dates AS (
+  SELECT updated_date, lag(updated_date) OVER (ORDER BY updated_date) AS previous
+  FROM (SELECT DISTINCT updated_date FROM newest)
+),
+known AS (
+  SELECT d.updated_date AS day, d.previous, n.id, arg_max(n.market_cap, n.updated_date) AS cap,
+         arg_max(n.market_cap, n.updated_date) FILTER (n.updated_date <= d.previous) AS cap_before
+  FROM dates d JOIN newest n ON n.updated_date <= d.updated_date GROUP BY ALL
+),
+days AS (
+  SELECT day, count(*) AS coins, sum(cap) AS known_market_cap,
+         sum(cap) FILTER (cap_before IS NOT NULL) / nullif(sum(cap_before), 0) AS growth
+  FROM known GROUP BY day
+)
+SELECT day, coins, known_market_cap::BIGINT, growth, 100 * product(coalesce(growth, 1)) OVER (ORDER BY day) FROM days
+"""
+
+RISK_OF_DAILY_CLOSES = """
+WITH closes AS (
+  SELECT id, updated_date, current_price AS price FROM price_history
+  WHERE id IS NOT NULL AND updated_date IS NOT NULL
+  QUALIFY row_number() OVER (
+    PARTITION BY id, updated_date ORDER BY last_updated DESC NULLS LAST, current_price DESC) = 1
+),
+steps AS (
+  SELECT *, price / lag(price) OVER w - 1 AS gain, 1 - price / max(price) OVER w AS fall
+  FROM closes WHERE price <> 0 WINDOW w AS (PARTITION BY id ORDER BY updated_date)
+)
+SELECT id, count(*) AS days, arg_max(price, updated_date) / arg_min(price, updated_date) - 1 AS total_return,
+       stddev_samp(gain) AS volatility, max(fall) AS max_drawdown
+FROM steps GROUP BY id
+"""
+
+ARCHIVE_AGAINST_HISTORY = f"""
+WITH archived AS (SELECT DISTINCT id, updated_date, 1 AS a FROM ({VALID_OBSERVATIONS})),
+stored AS (SELECT DISTINCT id, updated_date, 1 AS s FROM price_history)
+SELECT updated_date, count(a), count(s), count(a + s), count(*) - count(s), count(*) - count(a)
+FROM archived FULL JOIN stored USING (id, updated_date)
+WHERE id IS NOT NULL AND updated_date IS NOT NULL
+GROUP BY updated_date
+"""

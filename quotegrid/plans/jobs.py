@@ -32,6 +32,7 @@ from quotegrid.operators.metrics import (
     rank_avg_price,
     rank_peak_ratio,
 )
+from quotegrid.operators import trends
 from quotegrid.operators.observations import dedup_observations, with_series_stats
 from quotegrid.operators.validation import (
     rejected_ids as rejected_ids_op,
@@ -237,6 +238,16 @@ def daily_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.daily_price_changes(_history(spark, data_dir))
 
 
+def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A like-for-like capitalisation index over the history's dates."""
+    return trends.market_index(_history(spark, data_dir))
+
+
+def asset_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's total return, volatility and deepest fall."""
+    return trends.asset_risk(_history(spark, data_dir))
+
+
 def guarded_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume-to-cap ratio of every history row, 0.0 without a positive cap."""
     return hist.guarded_ratio(_history(spark, data_dir))
@@ -285,6 +296,16 @@ def sparkline_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_series_stats(_raw(spark, data_dir))
 
 
+def hourly_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's hourly prices, rebuilt from the series of all raw records."""
+    return trends.hourly_prices(_raw(spark, data_dir))
+
+
+def asset_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each coin's names, symbols and logos with their periods of validity."""
+    return trends.asset_periods(_raw(spark, data_dir))
+
+
 def dedup_observations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records collapsed to observations, in processed form."""
     return dedup_observations(_raw(spark, data_dir))
@@ -327,7 +348,7 @@ def replay_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     files are kept, so an observation in several files appears once per
     file.
     """
-    flagged = _flagged(_raw(spark, data_dir), per_file=True)
+    flagged = pipeline.stage(_flagged(_raw(spark, data_dir), per_file=True), work_dir(spark, "replay"))
     per_file = flagged.groupBy(SNAPSHOT_FILE).agg(
         F.count(F.lit(1)).alias("__before"),
         F.count_if(F.col("__valid")).alias("__after"),

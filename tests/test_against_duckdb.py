@@ -37,6 +37,11 @@ PAIRS = {
     "shared_names": (jobs.shared_names, sql.NAMES_SHARED_BY_COINS),
     "guarded_ratio": (jobs.guarded_ratio, sql.GUARDED_VOLUME_RATIO),
     "daily_price_changes": (jobs.daily_price_changes, sql.DAILY_CLOSE_CHANGES),
+    "market_index": (jobs.market_index, sql.LIKE_FOR_LIKE_CAP_INDEX),
+    "asset_risk_report": (jobs.asset_risk_report, sql.RISK_OF_DAILY_CLOSES),
+    "hourly_price_series": (jobs.hourly_price_series, sql.HOURLY_SERIES_PRICES),
+    "asset_dimension": (jobs.asset_dimension, sql.NAME_AND_SYMBOL_PERIODS),
+    "reconcile_history": (jobs.reconcile_history, sql.ARCHIVE_AGAINST_HISTORY),
     "sparkline_stats": (jobs.sparkline_stats, sql.SERIES_STATS),
     "dedup_observations": (jobs.dedup_observations_job, sql.DEDUPLICATED_OBSERVATIONS),
     "validate_observations": (jobs.validate_observations, sql.VALID_OBSERVATIONS),
