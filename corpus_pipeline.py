@@ -21,21 +21,23 @@ from quotegrid.sources.tables import read_table, work_dir
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts that are in no language, such as blank ones."""
-    found = predict_languages(docs, learn_languages(docs), docs.columns)
-    return found.filter(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    found = predict_languages(docs, learn_languages(docs), [F.struct("*").alias("doc")])
+    return found.filter(F.col("lang_pred") != UNKNOWN).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
     Only texts that may have to go are shuffled.  Documents without an id
-    can't be told apart and stay.
+    can't be told apart and stay.  So do rows that share an id if one of them
+    has no copy with a smaller id.
     """
-    groups = shingle_components(docs)
-    dropped = groups.filter("doc_id <> component_id").select("doc_id").distinct().checkpoint()
-    marked = with_match(docs, F.col("doc_id"), dropped, "doc_id", "maybe_dropped")
-    unsure = marked.filter("maybe_dropped").join(dropped, "doc_id", "left_anti")
-    return marked.filter("not maybe_dropped").unionByName(unsure).select(docs.columns)
+    groups = shingle_components(docs).groupBy("doc_id").agg(F.max("component_id").alias("kept_id"))
+    dropped = groups.filter("doc_id <> kept_id").select("doc_id").checkpoint()
+    rows = docs.select(F.struct("*").alias("doc"))
+    marked = with_match(rows, F.col("doc.doc_id"), dropped, "doc_id", "maybe_dropped")
+    unsure = marked.filter("maybe_dropped").join(dropped, F.col("doc.doc_id") == dropped["doc_id"], "left_anti")
+    return marked.filter("not maybe_dropped").unionByName(unsure).select("doc.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

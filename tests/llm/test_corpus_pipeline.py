@@ -28,3 +28,20 @@ def test_stages_take_effect_and_keep_clean_documents(spark):
     assert masked.join(single, ["doc_id", "text"], "left_semi").count() > 0.9 * texts
     assert mixed.groupBy("doc_id").count().agg(F.max("count")).first()[0] <= 3
     assert tokens.count() == mixed.count() and tokens.filter("not intact").count() == 0
+
+
+def test_odd_tables(spark):
+    """Columns named as the stages' own, repeated rows and ids, and no rows at all."""
+    taken = ["lang_pred", "score", "_text", "_slot", "_part", "doc", "place", "component_id", "kept_id", "secrets"]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} string" for c in taken)
+    texts = [(1, "one two three four"), (2, "one two three four"), (2, "a text of its own"), (3, "some other words here"), (3, "some other words here")]
+    rows = spark.createDataFrame([(i, t, "en", None, len(t), *taken) for i, t in texts], schema)
+    for docs, expected in ((rows, [1, 2, 2, 3, 3]), (rows.limit(0), [])):
+        for name, stage in corpus_pipeline.STAGES:
+            before, docs = docs, stage(spark, docs, "").checkpoint()
+            if name == "tokens":
+                continue
+            assert docs.columns == before.columns
+            assert all(tuple(r)[5:] == tuple(taken) for r in docs.collect())
+            if name == "near_copies":
+                assert sorted(r.doc_id for r in docs.collect()) == expected
