@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotegrid.llm.words import small_batches
+from quotegrid.llm.words import map_texts, small_batches
 from quotegrid.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.json"
@@ -190,7 +190,7 @@ def encode_texts(
     schema = T.StructType(rows.schema[:-1].fields).add("token_ids", "binary")
     if decode:
         schema = schema.add("decoded_text", "string")
-    return rows.mapInArrow(partial(_encode_batches, pairs=pairs, decode=decode), schema)
+    return map_texts(rows, partial(_encode_batches, pairs=pairs, decode=decode), schema)
 
 
 def decode_tokens(encoded: DataFrame, vocabulary_path: str, ids_col: str = "token_ids") -> DataFrame:
@@ -203,7 +203,7 @@ def decode_tokens(encoded: DataFrame, vocabulary_path: str, ids_col: str = "toke
             texts = pa.array([None if i is None else pairs.decode(i) for i in ids], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded_text"])
 
-    return encoded.mapInArrow(decode, T.StructType([*encoded.schema.fields]).add("decoded_text", "string"))
+    return map_texts(encoded, decode, T.StructType([*encoded.schema.fields]).add("decoded_text", "string"))
 
 
 def vocabulary_file(folder: str | None = None) -> str:

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotegrid.llm.words import TextBytes, mix, slices, small_batches, text_bytes
+from quotegrid.llm.words import TextBytes, map_texts, mix, slices, small_batches, text_bytes
 from quotegrid.sources.tables import read_table
 
 TAGGED = "tagged"
@@ -311,7 +311,7 @@ def find_secrets(docs: DataFrame, field: Field, keep: list[Column | str], text_c
     rows = docs.select(*keep, F.col(text_col).alias("_text"))
     found = T.StructType.fromDDL("secrets array<struct<kind:string,start:int,end:int>>")
     schema = T.StructType([*rows.schema[:-1].fields, *found.fields])
-    return rows.mapInArrow(partial(_add_spans, field=field), schema)
+    return map_texts(rows, partial(_add_spans, field=field), schema)
 
 
 def _mask(batches: Iterator[pa.RecordBatch], field: Field, place: int, mark: str) -> Iterator[pa.RecordBatch]:
@@ -332,7 +332,8 @@ def _mask(batches: Iterator[pa.RecordBatch], field: Field, place: int, mark: str
 
 def mask_secrets(docs: DataFrame, field: Field, text_col: str = "text", mark: str = "[secret]") -> DataFrame:
     """The same rows with every secret in ``text_col`` replaced by ``mark``."""
-    return docs.mapInArrow(partial(_mask, field=field, place=docs.columns.index(text_col), mark=mark), docs.schema)
+    masked = partial(_mask, field=field, place=docs.columns.index(text_col), mark=mark)
+    return map_texts(docs, masked, docs.schema)
 
 
 def corpus_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotegrid.llm.words import TextBytes, small_batches, text_bytes
+from quotegrid.llm.words import TextBytes, map_texts, small_batches, text_bytes
 from quotegrid.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -162,7 +162,7 @@ def predict_languages(docs: DataFrame, model: LanguageCodes | None, keep: list[C
     rows = docs.select(*keep, F.col(text_col).alias("_text"))
     schema = T.StructType(rows.schema[:-1].fields).add("lang_pred", "string")
     schema = schema.add("score", "double").add("ambiguous", "boolean")
-    return rows.mapInArrow(partial(_predict, model=model), schema)
+    return map_texts(rows, partial(_predict, model=model), schema)
 
 
 def corpus_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quotegrid.llm.words import mix, pair_hash, slices, small_batches, text_bytes
+from quotegrid.llm.words import map_texts, mix, pair_hash, slices, small_batches, text_bytes
 from quotegrid.sources.tables import read_table
 
 # Notices by license, as projects print them.
@@ -216,7 +216,7 @@ def find_licenses(
     rows = docs.select(*keep, F.col(text_col).alias("_text"))
     found = T.StructType.fromDDL("licenses array<struct<license:string,start:int,end:int,coverage:double>>")
     schema = T.StructType([*rows.schema[:-1].fields, *found.fields])
-    return rows.mapInArrow(partial(_scan, index=Index(notices or NOTICES)), schema)
+    return map_texts(rows, partial(_scan, index=Index(notices or NOTICES)), schema)
 
 
 def corpus_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

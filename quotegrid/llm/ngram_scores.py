@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from quotegrid.llm.words import mix, pair_hash, slices, text_bytes, word_hashes
+from quotegrid.llm.words import map_texts, mix, pair_hash, slices, text_bytes, word_hashes
 from quotegrid.sources.tables import read_table
 
 # What a text is for: its words are counted, they tune the mixture, or neither.
@@ -253,7 +253,8 @@ def train_and_score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
     role = F.when(held_out, HELD_OUT).when(tuning, TUNING).otherwise(COUNTED)
     rows = docs.select(F.col(id_col).alias("id"), role.cast("int").alias("role"), F.col(text_col).alias("text"))
     id_type = rows.schema["id"].dataType
-    blocks = rows.mapInArrow(
+    blocks = map_texts(
+        rows,
         partial(_to_blocks, id_type=to_arrow_type(id_type)),
         f"block long, role int, ids array<{id_type.simpleString()}>, lengths binary, tokens binary, words binary",
     ).checkpoint()

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quotegrid.llm.components import connected_components
 from quotegrid.llm.key_filter import with_match
-from quotegrid.llm.words import TextBytes, mix, pair_hash, slices, text_bytes, word_hashes
+from quotegrid.llm.words import TextBytes, map_texts, mix, pair_hash, slices, text_bytes, word_hashes
 from quotegrid.sources.tables import read_table
 
 BAND_GROWTH = 1.5
@@ -275,7 +275,8 @@ def shingle_components(
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = rows.withColumn("digest", F.xxhash64("text"))
     id_type = rows.schema["id"].dataType.simpleString()
-    described = rows.mapInArrow(
+    described = map_texts(
+        rows,
         lambda batches: _describe(batches, width, percent),
         f"id {id_type}, digest long, n_shingles long, set_key long, signatures array<long>",
     ).checkpoint()

@@ -7,17 +7,23 @@ the raw bytes of the column, without a Python object per text or word.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # Texts are hashed in slices of about this many bytes, which bounds the
 # temporary arrays; a longer text makes a slice of its own.
 SLICE_BYTES = 500_000
 
+# Spark's own limits let thousands of texts travel at once.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -70,6 +76,20 @@ def slices(texts: TextBytes, limit: int = SLICE_BYTES) -> Iterator[tuple[int, in
         first = last
 
 
+def map_texts(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows with texts, in batches of about ``BATCH_BYTES``.
+
+    This bounds what a batch takes in the executor and in its Python workers.
+    The limit becomes a setting of the session, unless the session has its own.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(BATCH_SETTING, None) is None:
+        conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    return rows.mapInArrow(function, schema)
+
+
 def small_batches(batches: Iterator[pa.RecordBatch], column: int = -1) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``SLICE_BYTES`` of text in ``column``."""
     for batch in batches:
