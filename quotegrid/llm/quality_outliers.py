@@ -32,7 +32,9 @@ FEATURES = {"word_length": 0.15, "symbols": 0.5, "repeats": 0.5, "same_lines": 0
 CORE_SHARE = 0.75
 CONCENTRATION_STEPS = 4
 LEAST_ROWS = 50
-REJECTED_SHARE = 1e-7
+# Share of normal documents beyond the limit.  With the least spreads above,
+# a text whose words each carry a few symbols lies clearly outside it.
+REJECTED_SHARE = 1e-3
 
 
 def _chi_square_below(x: float, degrees: int) -> float:
@@ -171,7 +173,7 @@ def judge_quality(
 
     ``base_failed`` marks texts with under 50 words or with more than half of
     their words repeated.  Of the rest, ``kept`` is false where ``distance``
-    (squared) is beyond what one in ten million normal documents reaches.
+    (squared) is beyond what one in a thousand normal documents reaches.
     Groups of under 50 documents have no verdict and are kept.  Null groups
     are groups; null texts count as empty; repeated rows are judged alike.
     """

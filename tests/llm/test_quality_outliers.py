@@ -37,7 +37,8 @@ def test_rejects_junk_and_keeps_plain_texts(spark):
         return " ".join("".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) + ending for _ in range(words))
 
     rows = [(i, text(rng.randrange(60, 400)), "en", rng.choice(["a", None]), 0.0) for i in range(400)]
-    rows += [(1000 + i, text(200, "$$$###"), "en", "a", 0.0) for i in range(40)]
+    # Junk made up for the test.
+    rows += [(1000 + i, text(200, "$$$###" if i % 2 else "$$$"), "en", "a", 0.0) for i in range(40)]
     rows += [(2000, None, "en", "a", 0.0), (2001, "", None, None, 0.0), (2002, "a b c " * 50, "en", "a", 0.0)]
     rows += [(2003, text(100, "$$$"), "en", "rare", 0.0)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, distance double")
