@@ -1,6 +1,7 @@
 """Quality rules from robust outliers of text statistics.
 
-Statistics of each text are compared with those of its language and source.
+Statistics of each text are compared with those of its language and source, or
+of a wider group where these have few texts.
 Their centre and spread come from the minimum-covariance-determinant estimate:
 the part of the group whose covariance is tightest, found by concentration
 steps, so that bad documents don't widen the range of good ones.  Documents
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -166,6 +168,28 @@ def robust_estimates(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     return estimate
 
 
+def estimates_for_all(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """One robust estimate for every group in ``rows``, also for small ones.
+
+    A group of under 50 documents past the basic rules takes the estimate of
+    all that share its ``groups`` but the last, and so on up to all documents.
+    """
+    good = rows.filter("not base_failed")
+    missing = rows.select(*groups).distinct().checkpoint()
+    found = []
+    for n in range(len(groups), -1, -1):
+        shared = groups[:n]
+        estimate = robust_estimates(good, shared)
+        if shared:
+            estimate = estimate.filter(F.col("rows") >= LEAST_ROWS)
+        estimate = estimate.checkpoint()
+        found.append(null_safe_join(missing, estimate, shared).select(*groups, *estimate.drop(*shared).columns))
+        missing = null_safe_join(missing, estimate, shared, "left_anti").checkpoint()
+        if missing.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, found).checkpoint()
+
+
 def judge_quality(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", groups: Sequence[str] = ("lang", "source")
 ) -> DataFrame:
@@ -174,18 +198,18 @@ def judge_quality(
     ``base_failed`` marks texts with under 50 words or with more than half of
     their words repeated.  Of the rest, ``kept`` is false where ``distance``
     (squared) is beyond what one in a thousand normal documents reaches.
-    Groups of under 50 documents have no verdict and are kept.  Null groups
-    are groups; null texts count as empty; repeated rows are judged alike.
+    Groups of under 50 documents are compared with all of the same ``groups``
+    but the last, or with all documents if those are few too.  Null groups are
+    groups; null texts count as empty; repeated rows are judged alike.
     """
     named = {f"group_{n}": F.col(name) for n, name in enumerate(groups)}
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *(c.alias(n) for n, c in named.items()))
     rows = with_text_statistics(rows).drop("text")
     short, repetitive = F.col("n_words") < 50, 100 * F.col("n_repeat_words") > 50 * F.col("n_words")
     rows = with_features(rows.withColumn("base_failed", short | repetitive)).checkpoint()
-    estimate = robust_estimates(rows.filter("not base_failed"), list(named))
-    judged = _with_distance(rows, list(named), estimate)
+    judged = _with_distance(rows, list(named), estimates_for_all(rows, list(named)))
     near = F.col("distance") <= _chi_square_limit(1 - REJECTED_SHARE, len(FEATURES))
-    kept = ~F.col("base_failed") & F.coalesce((F.col("rows") < LEAST_ROWS) | near, F.lit(True))
+    kept = ~F.col("base_failed") & F.coalesce(near, F.lit(True))
     return judged.select(
         F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", kept.alias("kept"), "distance",

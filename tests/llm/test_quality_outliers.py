@@ -40,11 +40,15 @@ def test_rejects_junk_and_keeps_plain_texts(spark):
     # Junk made up for the test.
     rows += [(1000 + i, text(200, "$$$###" if i % 2 else "$$$"), "en", "a", 0.0) for i in range(40)]
     rows += [(2000, None, "en", "a", 0.0), (2001, "", None, None, 0.0), (2002, "a b c " * 50, "en", "a", 0.0)]
-    rows += [(2003, text(100, "$$$"), "en", "rare", 0.0)]
+    # Junk and plain texts in a rare source and a rare language.
+    rows += [(2003, text(100, "$$$"), "en", "rare", 0.0), (2004, text(100), "en", "rare", 0.0)]
+    rows += [(2005, text(100, "$$$"), "xx", None, 0.0), (2006, text(100), "xx", None, 0.0)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, distance double")
     found = {r.doc_id: r for r in judge_quality(frame).collect()}
     assert len(found) == len(rows)
     assert all(found[i].kept for i in range(400)) and not any(found[1000 + i].kept for i in range(40))
     assert [found[i].base_failed for i in (2000, 2001, 2002, 2003)] == [True, True, True, False]
-    assert found[2003].kept and not found[2002].kept
+    assert not found[2002].kept
+    assert [found[i].kept for i in (2003, 2004, 2005, 2006)] == [False, True, False, True]
+    assert all(r.distance is not None for r in found.values())
     assert judge_quality(frame.limit(0)).collect() == []
