@@ -28,11 +28,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
+    Near copies share four fifths of their five-word shingles, so a few changed
+    words in a paragraph don't make a new document.
+
     Only texts that may have to go are shuffled.  Documents without an id
     can't be told apart and stay.  So do rows that share an id if one of them
     has no copy with a smaller id.
     """
-    groups = shingle_components(docs).groupBy("doc_id").agg(F.max("component_id").alias("kept_id"))
+    components = shingle_components(docs, width=5, percent=80)
+    groups = components.groupBy("doc_id").agg(F.max("component_id").alias("kept_id"))
     dropped = groups.filter("doc_id <> kept_id").select("doc_id").checkpoint()
     rows = docs.select(F.struct("*").alias("doc"))
     marked = with_match(rows, F.col("doc.doc_id"), dropped, "doc_id", "maybe_dropped")

@@ -45,3 +45,12 @@ def test_odd_tables(spark):
             assert all(tuple(r)[5:] == tuple(taken) for r in docs.collect())
             if name == "near_copies":
                 assert sorted(r.doc_id for r in docs.collect()) == expected
+
+
+def test_copy_with_two_changed_words_is_dropped(spark):
+    words = [f"word{i}" for i in range(100)]
+    changed = [f"new{i}" if i in (30, 60) else word for i, word in enumerate(words)]
+    other = [f"new{i}" if i % 15 == 10 else word for i, word in enumerate(words)]
+    rows = [(i, " ".join(text)) for i, text in enumerate((words, changed, other))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [0, 2]
