@@ -21,7 +21,57 @@ from pyspark.sql import types as T
 from quotegrid.llm.words import map_texts, mix, pair_hash, slices, small_batches, text_bytes
 from quotegrid.sources.tables import read_table
 
-# Notices by license, as projects print them.
+_PERMITTED = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution. "
+)
+_NO_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission. "
+)
+_AS_IS = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, "
+    "SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR "
+    "SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, "
+    "WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE "
+    "OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."
+)
+
+
+def _gnu(name: str, version: str, date: str) -> list[str]:
+    """Notices of a GNU license, and the title of its text."""
+    return [
+        f"licensed under the GNU {name} Public License, version {version}",
+        f"licensed under the GNU {name} Public License v{version}",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {name} "
+        f"Public License as published by the Free Software Foundation, either version {version} of the License, or (at "
+        "your option) any later version",
+        f"GNU {name} Public License Version {version}, {date}",
+    ]
+
+
+def _creative_commons() -> dict[str, list[str]]:
+    variants = {
+        "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-No",
+        "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+        "BY-NC-ND": "Attribution-NonCommercial-No",
+    }
+    return {
+        f"CC-{short}-{version}": [
+            f"Licensed under CC {short} {version}",
+            f"licensed under a Creative Commons {name}{ending if short.endswith('ND') else ''} {version} {scope} License",
+        ]
+        for short, name in variants.items()
+        for version, scope, ending in (("3.0", "Unported", "Derivs"), ("4.0", "International", "Derivatives"))
+    }
+
+
+# Notices by license, as projects print them, and the whole texts of short licenses.
 NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0",
@@ -35,22 +85,53 @@ NOTICES = {
         "Licensed under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction',
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+        'associated documentation files (the "Software"), to deal in the Software without restriction, including '
+        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies "
+        "of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions: The above copyright notice and this permission notice shall be included in all copies or "
+        'substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS '
+        "OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE "
+        "AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR "
+        "OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION "
+        "WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
+    ],
+    "ISC": [
+        "Licensed under the ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE "
+        'IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED '
+        "WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, "
+        "INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, "
+        "WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE "
+        "USE OR PERFORMANCE OF THIS SOFTWARE.",
     ],
+    "BSD-2-Clause": [_PERMITTED + _AS_IS],
+    "BSD-3-Clause": [_PERMITTED + _NO_ENDORSEMENT + _AS_IS],
     "BSD": [
+        "Licensed under the BSD License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ],
-    "GPL-3.0": ["licensed under the GNU General Public License, version 3"],
+    "GPL-2.0": _gnu("General", "2", "June 1991"),
+    "GPL-3.0": _gnu("General", "3", "29 June 2007"),
+    "LGPL-2.1": _gnu("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": _gnu("Lesser General", "3", "29 June 2007"),
+    "AGPL-3.0": _gnu("Affero General", "3", "19 November 2007"),
     "GPL": [
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation",
     ],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0"],
+    **_creative_commons(),
     "proprietary": ["All rights reserved"],
 }
 
+# Words that tell licenses, variants and versions apart.  A text has to have
+# the same ones as a notice; versions count only if the notice names one.
+NAMES = "apache mit bsd isc mozilla lesser library affero nc sa nd noncommercial sharealike noderivatives noderivs"
+VERSIONS = "0 1 2 3 4 5 v1 v2 v3 v4"
+
 GRAM = 3
 # Of every WINDOW neighbouring n-grams, the one with the smallest hash is kept.
 WINDOW = 3
@@ -108,15 +189,20 @@ def winnow(hashes: np.ndarray) -> np.ndarray:
     return np.unique(np.arange(len(windows)) + WINDOW - 1 - windows[:, ::-1].argmin(axis=1))
 
 
+def _hashes(text: str) -> np.ndarray:
+    return plain_words(np.frombuffer(text.encode(), np.uint8), np.zeros(1, np.int64))[0]
+
+
 class Index:
     """Notices and where each of their fingerprints occurs."""
 
     def __init__(self, notices: dict[str, list[str]]):
         self.notices = []
+        self.names, self.versions = _hashes(NAMES), _hashes(VERSIONS)
         found = []
         for license_, texts in notices.items():
             for text in texts:
-                words, _, _ = plain_words(np.frombuffer(text.encode(), np.uint8), np.zeros(1, np.int64))
+                words = _hashes(text)
                 hashes = grams(words)
                 found += [(int(hashes[at]), len(self.notices), at) for at in winnow(hashes).tolist()]
                 self.notices.append(Notice(license_, words))
@@ -125,6 +211,13 @@ class Index:
             self.places.setdefault(gram, []).append((notice, at))
         self.grams = np.sort(np.array(list(self.places), np.uint64))
 
+    def same_terms(self, notice: np.ndarray, words: np.ndarray) -> bool:
+        """Whether ``words`` name the same license, variant and version as ``notice``."""
+        telling = self.names
+        if np.isin(notice, self.versions).any():
+            telling = np.concatenate([self.names, self.versions])
+        return np.array_equal(notice[np.isin(notice, telling)], words[np.isin(words, telling)])
+
     def candidates(self, words: np.ndarray) -> set[tuple[int, int]]:
         """Notices and the words they may begin at; close beginnings count as one."""
         hashes = grams(words)
@@ -170,7 +263,7 @@ def scan_words(words: np.ndarray, index: Index) -> list[tuple[str, int, int, flo
     for number, start in sorted(index.candidates(words)):
         license_, notice = index.notices[number]
         matched, first, last = align(notice, words, start)
-        if matched >= LEAST_COVERAGE * len(notice):
+        if matched >= LEAST_COVERAGE * len(notice) and index.same_terms(notice, words[first : last + 1]):
             found.append((matched, license_, first, last, matched / len(notice)))
     kept: list[tuple[str, int, int, float]] = []
     for _, license_, first, last, coverage in sorted(found, key=lambda m: (-m[4] * m[0], m[2], m[1])):

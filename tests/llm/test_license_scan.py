@@ -48,3 +48,19 @@ def test_odd_texts(spark):
     assert found[:4] == [[], [], [], ["proprietary"]] and found[5] == []
     assert len(found[4]) == 2999
     assert find_licenses(rows.limit(0), ["text"]).collect() == []
+
+
+def test_versions_variants_and_whole_texts(spark):
+    whole = {name: max(NOTICES[name], key=len) for name in ("MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause")}
+    texts = {
+        "licensed under the GNU General Public License, version 2": ["GPL-2.0"],
+        "licensed under the GNU Lesser General Public License, version 3": ["LGPL-3.0"],
+        "licensed under the GNU General Public License, version 9": [],
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": ["CC-BY-NC-4.0"],
+        "licensed under a Creative Commons Attribution 2.0 Generic License": [],
+        "Released under the Moon License": [],
+    } | {text: [name] for name, text in whole.items()}
+    rows = spark.createDataFrame([(t,) for t in texts], "text string")
+    for r in find_licenses(rows, ["text"]).collect():
+        assert [m.license for m in r.licenses] == texts[r.text], r.text
+        assert all(m.start == 0 and m.end >= len(r.text) - 1 and m.coverage == 1 for m in r.licenses)
