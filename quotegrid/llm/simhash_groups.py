@@ -98,17 +98,13 @@ def _close(left: Column | str, right: Column | str) -> Column:
     return F.bit_count(F.col(left).bitwiseXOR(F.col(right))) <= MOST_BITS
 
 
-def _blocks(number: Column) -> Column:
-    return F.sequence(F.lit(0).cast("long"), number - 1)
-
-
 def fingerprint_components(distinct: DataFrame) -> DataFrame:
     """``(node, component)`` for distinct fingerprints that link with a smaller one.
 
-    First, all members of a cell are compared with its smallest and its largest.
-    In cells that still hold several components, members outside the cell's
-    first component are compared with the members of other components.  Of
-    those comparisons only pairs of components become rows.
+    First, all members of a cell are compared with its smallest and its largest,
+    which joins most copies of a text.  Then members of different components are
+    compared with each other, those of a crowded cell in blocks.  Of these
+    comparisons only the pairs of components that link become rows.
     """
     cells = distinct.select("fingerprint", F.explode(_cells(F.col("fingerprint"))).alias("cell"))
     hubs = cells.groupBy("cell").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
@@ -120,19 +116,17 @@ def fingerprint_components(distinct: DataFrame) -> DataFrame:
     members = distinct.join(known.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     members = members.select("fingerprint", F.coalesce("component", "fingerprint").alias("component"))
     members = members.withColumn("cell", F.explode(_cells(F.col("fingerprint"))))
-    crowds = members.groupBy("cell").agg(
-        F.min("component").alias("main"), F.max("component").alias("last"), F.count("*").alias("members")
-    )
-    crowds = crowds.filter("main <> last").select("cell", "main", F.ceil(F.col("members") / BLOCK).alias("blocks"))
-    members = members.join(crowds, "cell")
-    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks"))
-    others = members.filter("component <> main").select(
-        "cell", own.alias("row"), F.explode(_blocks(F.col("blocks"))).alias("column"),
+    crowds = members.groupBy("cell").agg(F.count("*").alias("members")).filter(F.col("members") > BLOCK)
+    crowds = crowds.select("cell", F.ceil(F.col("members") / BLOCK).alias("blocks"))
+    members = members.join(crowds, "cell", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    own, all_blocks = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")), F.sequence(F.lit(0), F.col("blocks") - 1)
+    left = members.select("cell", own.alias("row"), F.explode(all_blocks).alias("column"), "fingerprint", "component")
+    right = members.select(
+        "cell", F.explode(all_blocks).alias("row"), own.alias("column"),
         F.col("fingerprint").alias("other"), F.col("component").alias("other_component"),
     )
-    members = members.select("cell", F.explode(_blocks(F.col("blocks"))).alias("row"), own.alias("column"), "fingerprint", "component")
-    late = members.join(others, ["cell", "row", "column"])
-    late = late.filter("component < other_component").filter(_close("fingerprint", "other"))
+    late = left.join(right, ["cell", "row", "column"])
+    late = late.filter(F.col("component") < F.col("other_component")).filter(_close("fingerprint", "other"))
     late = late.select("component", F.col("other_component").alias("node")).distinct()
     return connected_components(known.select("component", "node").union(late), "component", "node")
 

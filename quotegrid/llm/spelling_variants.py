@@ -4,8 +4,8 @@ Every beginning of a word is a node of a trie, and every ending is a node of a
 trie of reversed words.  With numbered nodes, a word that skips one letter is a
 pair of integers: the node before the gap and the node after it.  Two words that
 skip a letter and get the same pair differ in that letter only.  If a whole word
-splits into the same pair, the letter was inserted or deleted.  Joins on these
-pairs so find all words at one edit, and no others.
+splits into the same pair, the letter was inserted or deleted.  One join on these
+pairs so finds all words at one edit.
 """
 
 from __future__ import annotations
@@ -86,8 +86,9 @@ def count_words(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def _splits(words: DataFrame) -> DataFrame:
-    """Each word cut in two at every place, whole or without the letter that follows.
+    """The nodes around each cut of a word, with and without the letter after the cut.
 
+    A node's number is the hash of its path, so that tasks number it alike.
     ``first`` is false for a letter that repeats the one before it: skipping
     either gives the same word.
     """
@@ -97,36 +98,28 @@ def _splits(words: DataFrame) -> DataFrame:
     skips = F.when(cut < end, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
     cuts = cuts.select("*", ((cut == 0) | (letter != before)).alias("first"), F.explode(skips).alias("skipped"))
     return cuts.select(
+        F.xxhash64(F.substring("word", F.lit(1), cut)).alias("before"),
+        F.xxhash64(F.substring("word", cut + F.col("skipped") + 1, end)).alias("after"),
         "word", "n", "first", "skipped",
-        F.substring("word", F.lit(1), cut).alias("beginning"),
-        F.substring("word", cut + F.col("skipped") + 1, end).alias("ending"),
     )
 
 
-def _numbered(splits: DataFrame, part: str, name: str) -> DataFrame:
-    """The trie's nodes; the checkpoint fixes their numbers."""
-    return splits.select(part).distinct().withColumn(name, F.monotonically_increasing_id()).checkpoint()
-
-
 def near_words(words: DataFrame) -> DataFrame:
     """``(word, near, near_n)`` for all pairs of distinct words at one edit, both ways.
 
     An edit inserts, deletes or replaces one code point.  Words that skip a
-    letter and share both nodes differ in that letter, so no join key has more
-    rows than the alphabet has letters.
+    letter between the same nodes differ in that letter only, so no join key has
+    many more rows than the alphabet has letters.  The last test keeps the result
+    exact should two nodes have one number.
     """
     splits = _splits(words)
-    splits = splits.join(_numbered(splits, "beginning", "before"), "beginning").join(_numbered(splits, "ending", "after"), "ending")
-    splits = splits.select("word", "n", "first", "skipped", "before", "after").checkpoint()
-    gaps = splits.filter("skipped = 1").drop("skipped")
-    others = splits.select("before", "after", F.col("word").alias("near"), F.col("n").alias("near_n"), "skipped")
-    replaced = gaps.join(others.filter("skipped = 1"), ["before", "after"]).filter("word <> near")
-    shorter = gaps.filter("first").join(others.filter("skipped = 0"), ["before", "after"])
-    return (
-        replaced.select("word", "near", "near_n")
-        .union(shorter.select("word", "near", "near_n"))
-        .union(shorter.select("near", "word", "n"))
-    )
+    left, right = splits.alias("a"), splits.withColumnsRenamed({"word": "near", "n": "near_n"}).alias("b")
+    replaced = (F.col("a.skipped") == 1) & (F.col("b.skipped") == 1) & (F.col("word") != F.col("near"))
+    shorter = F.col("a.first") & (F.col("a.skipped") == 1) & (F.col("b.skipped") == 0)
+    longer = F.col("b.first") & (F.col("b.skipped") == 1) & (F.col("a.skipped") == 0)
+    same_nodes = (F.col("a.before") == F.col("b.before")) & (F.col("a.after") == F.col("b.after"))
+    found = left.join(right, same_nodes & (replaced | shorter | longer) & (F.levenshtein("word", "near") == 1))
+    return found.select("word", "near", "near_n")
 
 
 def _follow(forms: DataFrame) -> DataFrame:
