@@ -30,9 +30,11 @@ from quotegrid.sources.tables import read_table
 BAND_GROWTH = 1.5
 
 # Cost model of a signature: one row written, plus the rows it is expected to
-# meet by chance.  Chance meetings fall with every shingle in the segment.
+# meet by chance.  Chance meetings fall with every shingle in the segment, and
+# with every word that a shingle has beyond three.
 CHANCE_MEETINGS = 3_000
 CHANCE_PER_SHINGLE = 0.3
+CHANCE_PER_WORD = 0.1
 
 # Late comparisons take two blocks of about this many sets at a time, and
 # this many shingles for each step of the matrix product.
@@ -55,12 +57,12 @@ class Band(NamedTuple):
     slack: int
 
 
-def _signature_cost(shingles: float) -> float:
-    return 1 + CHANCE_MEETINGS * CHANCE_PER_SHINGLE**shingles
+def _signature_cost(shingles: float, width: int) -> float:
+    return 1 + CHANCE_MEETINGS * CHANCE_PER_WORD ** (width - 3) * CHANCE_PER_SHINGLE**shingles
 
 
 @lru_cache(maxsize=None)
-def band(number: int, percent: int) -> Band:
+def band(number: int, percent: int, width: int) -> Band:
     """The cheapest allocation of exact and one-deletion segments for a band."""
     largest = band_limit(number, percent)
     needed = largest * (100 - percent) // percent + 1
@@ -71,8 +73,8 @@ def band(number: int, percent: int) -> Band:
 
     def cost(deleting: int) -> float:
         size = typical / (budget - deleting)
-        exact = (budget - 2 * deleting) * _signature_cost(size)
-        return exact + deleting * (size + 1) * _signature_cost(size - 1)
+        exact = (budget - 2 * deleting) * _signature_cost(size, width)
+        return exact + deleting * (size + 1) * _signature_cost(size - 1, width)
 
     deleting = min(range(budget // 2 + 1), key=cost)
     return Band(number, largest, budget - deleting, deleting, slack)
@@ -87,7 +89,7 @@ def band_limit(number: int, percent: int) -> int:
     return limit
 
 
-def bands_of(size: int, percent: int) -> list[Band]:
+def bands_of(size: int, percent: int, width: int) -> list[Band]:
     """The bands where a set meets its partners: its own, and lower ones they may be in."""
     number = 0
     while band_limit(number, percent) < size:
@@ -95,15 +97,15 @@ def bands_of(size: int, percent: int) -> list[Band]:
     smallest_partner = -(-size * percent // 100)
     found = []
     while number > 0 and band_limit(number, percent) >= smallest_partner:
-        found.append(band(number, percent))
+        found.append(band(number, percent, width))
         number -= 1
     return found
 
 
-def signatures(shingles: np.ndarray, percent: int) -> np.ndarray:
+def signatures(shingles: np.ndarray, percent: int, width: int = 3) -> np.ndarray:
     """Signatures of a set; sets that link and are not equal share at least one."""
     found = [np.zeros(0, np.uint64)]
-    for number, _, segments, deleting, slack in bands_of(len(shingles), percent):
+    for number, _, segments, deleting, slack in bands_of(len(shingles), percent, width):
         place = (mix(shingles + np.uint64(number)) % np.uint64(segments)).astype(np.int64)
         order = np.argsort(place, kind="stable")
         place, values = place[order], mix(shingles[order])
@@ -155,7 +157,7 @@ def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> It
             for shingles in shingle_sets(texts, first, last, width):
                 sizes.append(len(shingles))
                 keys.append(_set_key(shingles) if len(shingles) else None)
-                found.append(signatures(shingles, percent).view(np.int64))
+                found.append(signatures(shingles, percent, width).view(np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
             part = batch.slice(first, last - first)
             yield pa.RecordBatch.from_arrays(
