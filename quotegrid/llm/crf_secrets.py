@@ -283,11 +283,15 @@ def _find(column: pa.Array, field: Field) -> Iterator[list[Span]]:
                 else:
                     ranges.append([low, high, token])
             if ranges:
-                encoded, known = text.encode(), list(spans)
+                covered = np.zeros(len(text), bool)
+                for span in spans:
+                    covered[span.start : span.end] = True
+                # The number of code points up to each byte.
+                begins = (raw.data[raw.offsets[row] : raw.offsets[row + 1]] & 0xC0) != 0x80
+                place = np.concatenate([[0], np.cumsum(begins)])
                 for low, high, _ in ranges:
-                    start = len(encoded[:low].decode())
-                    end = start + len(encoded[low:high].decode())
-                    if not any(start < s.end and s.start < end for s in known):
+                    start, end = int(place[low]), int(place[high])
+                    if not covered[start:end].any():
                         spans.append(Span(start, end, TAGGED))
             yield sorted(spans, key=lambda s: (s.start, KINDS.index(s.kind)))
 

@@ -127,7 +127,8 @@ def learn_languages(
     Texts are chosen by their hash, so the same table gives the same model.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    counts = rows.groupBy("lang").count()
+    # A text that fills many rows counts once, or it would keep the others out.
+    counts = rows.groupBy("lang").agg(F.approx_count_distinct("text").alias("count"))
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
     # One row per language: small enough to meet the texts where they are.
     chosen = rows.join(F.broadcast(counts), "lang").filter(draw * F.col("count") < per_language)

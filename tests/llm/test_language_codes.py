@@ -34,3 +34,9 @@ def test_odd_rows(spark):
     assert {r.lang_pred for r in predict_languages(rows, one, []).collect()} == {"en", UNKNOWN}
     assert learn_languages(rows.limit(0)) is None
     assert {r.lang_pred for r in predict_languages(rows, None, []).collect()} == {UNKNOWN}
+
+
+def test_language_with_one_text_in_very_many_rows_is_learned(spark):
+    english = [(f"the house number {n} is in this street", "en") for n in range(300)]
+    rows = spark.createDataFrame([("le chat est dans la maison", "fr")] * 20_000 + english, "text string, lang string")
+    assert learn_languages(rows).languages == ["en", "fr"]
