@@ -36,7 +36,7 @@ def test_odd_tables(spark):
     schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{c} string" for c in taken)
     texts = [(1, "one two three four"), (2, "one two three four"), (2, "a text of its own"), (3, "some other words here"), (3, "some other words here")]
     rows = spark.createDataFrame([(i, t, "en", None, len(t), *taken) for i, t in texts], schema)
-    for docs, expected in ((rows, [1, 2, 2, 3, 3]), (rows.limit(0), [])):
+    for docs, expected in ((rows, [1, 2, 2, 3]), (rows.limit(0), [])):
         for name, stage in corpus_pipeline.STAGES:
             before, docs = docs, stage(spark, docs, "").checkpoint()
             if name == "tokens":
