@@ -31,9 +31,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     Near copies share four fifths of their five-word shingles, so a few changed
     words in a paragraph don't make a new document.
 
-    Only texts that may have to go are shuffled.  Documents without an id
-    can't be told apart and stay.  So do rows that share an id if one of them
-    has no copy with a smaller id.
+    Only texts that may have to go are shuffled.  Rows that repeat both id and
+    text become one, also where the id is null.  Other rows without an id can't
+    be told apart and stay.  So do rows that share an id if one of them has no
+    copy with a smaller id.
     """
     components = shingle_components(docs, width=5, percent=80)
     groups = components.groupBy("doc_id").agg(F.max("component_id").alias("kept_id"))
@@ -41,7 +42,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     rows = docs.select(F.struct("*").alias("doc"))
     marked = with_match(rows, F.col("doc.doc_id"), dropped, "doc_id", "maybe_dropped")
     unsure = marked.filter("maybe_dropped").join(dropped, F.col("doc.doc_id") == dropped["doc_id"], "left_anti")
-    return marked.filter("not maybe_dropped").unionByName(unsure).select("doc.*")
+    kept = marked.filter("not maybe_dropped").unionByName(unsure).select("doc")
+    return _without_repeats(docs, kept).select("doc.*")
+
+
+def _without_repeats(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """One row of those in ``kept`` that have the same id and text."""
+    repeated = docs.groupBy(F.xxhash64("doc_id", "text").alias("repeated")).count().filter("count > 1")
+    marked = with_match(kept, F.xxhash64("doc.doc_id", "doc.text"), repeated, "repeated", "maybe_repeated")
+    unsure = marked.filter("maybe_repeated").withColumns({"id": F.col("doc.doc_id"), "text": F.col("doc.text")})
+    return marked.filter("not maybe_repeated").select("doc").unionByName(unsure.dropDuplicates(["id", "text"]).select("doc"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
