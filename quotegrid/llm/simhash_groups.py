@@ -109,8 +109,11 @@ def fingerprint_components(distinct: DataFrame) -> DataFrame:
     cells = distinct.select("fingerprint", F.explode(_cells(F.col("fingerprint"))).alias("cell"))
     hubs = cells.groupBy("cell").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
     hubs = hubs.filter("low <> high")
-    links = cells.join(hubs, "cell").select("fingerprint", F.explode(F.array("low", "high")).alias("hub"))
-    links = links.filter("fingerprint <> hub").filter(_close("fingerprint", "hub")).distinct()
+    near_low = (F.col("fingerprint") != F.col("low")) & _close("fingerprint", "low")
+    near_high = (F.col("fingerprint") != F.col("high")) & _close("fingerprint", "high")
+    links = cells.join(hubs, (cells["cell"] == hubs["cell"]) & (near_low | near_high))
+    hub = F.explode(F.array(F.when(near_low, F.col("low")), F.when(near_high, F.col("high"))))
+    links = links.select("fingerprint", hub.alias("hub")).filter("hub is not null").distinct()
     known = connected_components(links, "fingerprint", "hub")
 
     members = distinct.join(known.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
