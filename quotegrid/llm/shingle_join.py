@@ -41,6 +41,12 @@ CHANCE_PER_WORD = 0.1
 BLOCK_SETS = 256
 STRIP = 4096
 
+# Sketches count shingles in this many buckets, up to 255 in each.
+BUCKETS = 256
+
+# Keys of sets that a task remembers, so as not to publish equal sets again.
+HELD_KEYS = 1_000_000
+
 
 class Band(NamedTuple):
     """How sets of up to ``largest`` shingles publish their segments.
@@ -148,34 +154,83 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))).view(np.int64))
 
 
-def _describe(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Size, key and signatures of every text's shingle set; an empty set has no key."""
+def _sketch(shingles: np.ndarray) -> bytes:
+    """Shingles per bucket; two sketches bound how many shingles their sets can share."""
+    counts = np.bincount((shingles % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+    return counts.astype(np.uint8).tobytes() if counts.max() <= 255 else b""
+
+
+def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """Size, key and sketch of every text's shingle set; an empty set has no key."""
     for batch in batches:
         texts = text_bytes(batch.column("text"))
         for first, last in slices(texts):
-            sizes, keys, found = [], [], []
+            sizes, keys, sketches = [], [], []
             for shingles in shingle_sets(texts, first, last, width):
                 sizes.append(len(shingles))
                 keys.append(_set_key(shingles) if len(shingles) else None)
-                found.append(signatures(shingles, percent, width).view(np.int64))
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
+                sketches.append(_sketch(shingles) if len(shingles) else None)
             part = batch.slice(first, last - first)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part.column("id"),
-                    part.column("digest"),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(keys, pa.int64()),
-                    pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found))),
-                ],
-                ["id", "digest", "n_shingles", "set_key", "signatures"],
-            )
+            columns = [part.column("id"), part.column("digest"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())]
+            names = ["id", "digest", "n_shingles", "set_key", "sketch"]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(sketches, pa.binary())], names)
+
+
+def _publish(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """``(set_key, signature)`` for every different set."""
+    held: set[int] = set()
+    for batch in batches:
+        texts = text_bytes(batch.column("text"))
+        for first, last in slices(texts):
+            keys, found = [], [np.zeros(0, np.uint64)]
+            for shingles in shingle_sets(texts, first, last, width):
+                key = _set_key(shingles) if len(shingles) else None
+                if key is not None and key not in held:
+                    held.add(key)
+                    keys.append(key)
+                    found.append(signatures(shingles, percent, width))
+            if len(held) > HELD_KEYS:
+                held = set()
+            repeated = np.repeat(np.array(keys, np.int64), [len(own) for own in found[1:]])
+            columns = [pa.array(repeated), pa.array(np.concatenate(found).view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["set_key", "signature"])
 
 
 def _similar(shared: np.ndarray, left: np.ndarray, right: np.ndarray, percent: int) -> np.ndarray:
     return 100 * shared >= percent * (left + right - shared)
 
 
+def _may_link(one: bytes, size: int, others: list[bytes], sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sketches leave room for a link; no link is ruled out."""
+    shared = np.minimum(size, sizes)
+    known = np.array([len(other) > 0 for other in others], bool) & (len(one) > 0)
+    if known.any():
+        counts = np.frombuffer(b"".join(o for o, k in zip(others, known, strict=True) if k), np.uint8).reshape(-1, BUCKETS)
+        shared[known] = np.minimum(np.frombuffer(one, np.uint8), counts).sum(axis=1, dtype=np.int64)
+    return _similar(shared, size, sizes, percent)
+
+
+def _judge(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Compare the sketches of each candidate pair."""
+    for batch in batches:
+        rows = zip(*(batch.column(c).to_pylist() for c in ("sketch", "n_shingles", "hub_sketch", "hub_shingles")), strict=True)
+        likely = [bool(_may_link(a, n, [b], np.array([m]), percent)[0]) for a, n, b, m in rows]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("hub"), batch.column("set_key"), pa.array(likely, pa.bool_())], ["hub", "set_key", "likely"]
+        )
+
+
+def _likely_in_block(table: pa.Table, percent: int) -> pa.Table:
+    """The sets of a block that may link with one in another component."""
+    sketches, sizes, components = (table[c].to_pylist() for c in ("sketch", "n_shingles", "component"))
+    sizes, components = np.array(sizes), np.array(components)
+    likely = [
+        bool((_may_link(one, size, sketches, sizes, percent) & (components != own)).any())
+        for one, size, own in zip(sketches, sizes, components, strict=True)
+    ]
+    return table.select(["hub", "row", "column", "set_key", "component"]).filter(pa.array(likely, pa.bool_()))
+
+
 def _verify(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Compare the whole sets of each candidate pair."""
     for batch in batches:
@@ -271,29 +326,42 @@ def shingle_components(
     Equal sets count as one set from the start.  Each signature's smallest set
     is a hub that its other sets are compared with.  Only where sets around a
     hub still lie in different components are they compared with each other,
-    in blocks of bounded size, so no pair of documents is ever a row.  Sets
-    are compared as 64-bit shingle hashes.
+    in blocks of bounded size, so no pair of documents is ever a row.  Texts
+    travel only for sets whose sketches leave room for a link.  Sets are
+    compared as 64-bit shingle hashes.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = rows.withColumn("digest", F.xxhash64("text"))
     id_type = rows.schema["id"].dataType.simpleString()
     described = map_texts(
         rows,
-        lambda batches: _describe(batches, width, percent),
-        f"id {id_type}, digest long, n_shingles long, set_key long, signatures array<long>",
+        lambda batches: _describe(batches, width),
+        f"id {id_type}, digest long, n_shingles long, set_key long, sketch binary",
     ).checkpoint()
 
-    published = described.select("set_key", F.explode("signatures").alias("signature"))
+    # One shuffle by signature finds both the hubs and the sets around them.
+    published = map_texts(rows, lambda batches: _publish(batches, width, percent), "set_key long, signature long")
+    published = published.repartition("signature")
     shared = published.groupBy("signature").agg(F.min("set_key").alias("hub"), F.max("set_key").alias("last"))
     shared = shared.filter("hub <> last").select("signature", "hub")
     candidates = published.join(shared, "signature").filter("set_key <> hub")
     candidates = candidates.select("hub", "set_key").distinct().checkpoint()
 
-    wanted = candidates.select("set_key").union(candidates.select("hub")).distinct()
-    texts = _texts_of_sets(rows, described, wanted)
+    sketches = described.filter("set_key is not null").groupBy("set_key")
+    sketches = sketches.agg(F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+    hub_sketches = sketches.toDF("hub", "hub_shingles", "hub_sketch")
+    judged = (
+        candidates.join(sketches, "set_key")
+        .join(hub_sketches, "hub")
+        .mapInArrow(lambda batches: _judge(batches, percent), "hub long, set_key long, likely boolean")
+        .checkpoint()
+    )
+
+    likely = judged.filter("likely").select("hub", "set_key")
+    texts = _texts_of_sets(rows, described, likely.select("set_key").union(likely.select("hub")).distinct())
     hub_texts = texts.select(F.col("set_key").alias("hub"), F.col("text").alias("hub_text"))
     compared = (
-        candidates.join(texts, "set_key")
+        likely.join(texts, "set_key")
         .join(hub_texts, "hub")
         .mapInArrow(lambda batches: _verify(batches, width, percent), "hub long, set_key long, linked boolean")
         .checkpoint()
@@ -301,7 +369,7 @@ def shingle_components(
     first_links = compared.filter("linked").select("hub", "set_key")
     component = connected_components(first_links, "hub", "set_key")
 
-    around = compared.join(component.withColumnRenamed("node", "set_key"), "set_key", "left")
+    around = judged.join(component.withColumnRenamed("node", "set_key"), "set_key", "left")
     around = around.select("hub", "set_key", F.coalesce("component", "set_key").alias("component"))
     open_hubs = around.groupBy("hub").agg(
         F.min("component").alias("first"), F.max("component").alias("last"), F.count("*").alias("members")
@@ -313,8 +381,11 @@ def shingle_components(
     members = members.select(
         "hub", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "set_key", "component"
     )
+    place = "hub long, row long, column long, set_key long, component long"
+    members = members.join(sketches, "set_key").groupBy("hub", "row", "column")
+    members = members.applyInArrow(lambda table: _likely_in_block(table, percent), place).checkpoint()
     late_links = (
-        members.join(texts, "set_key")
+        members.join(_texts_of_sets(rows, described, members.select("set_key").distinct()), "set_key")
         .groupBy("hub", "row", "column")
         .applyInArrow(lambda table: _links_in_block(table, width, percent), "hub long, set_key long")
     )
