@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotegrid.llm.components import connected_components
@@ -221,7 +221,8 @@ def _judge(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
 
 
 def _likely_in_block(table: pa.Table, percent: int) -> pa.Table:
-    """The sets of a block that may link with one in another component."""
+    """The sets of a block that may link with one in another component, each once."""
+    table = table.take(np.unique(table["set_key"].to_numpy(), return_index=True)[1])
     sketches, sizes, components = (table[c].to_pylist() for c in ("sketch", "n_shingles", "component"))
     sizes, components = np.array(sizes), np.array(components)
     likely = [
@@ -339,12 +340,11 @@ def shingle_components(
         f"id {id_type}, digest long, n_shingles long, set_key long, sketch binary",
     ).checkpoint()
 
-    # One shuffle by signature finds both the hubs and the sets around them.
+    # One shuffle finds the hubs and the sets around them.  A signature's rows are
+    # two numbers each; however many there are, they pass through a buffer that spills.
     published = map_texts(rows, lambda batches: _publish(batches, width, percent), "set_key long, signature long")
-    published = published.repartition("signature")
-    shared = published.groupBy("signature").agg(F.min("set_key").alias("hub"), F.max("set_key").alias("last"))
-    shared = shared.filter("hub <> last").select("signature", "hub")
-    candidates = published.join(shared, "signature").filter("set_key <> hub")
+    smallest = F.min("set_key").over(Window.partitionBy("signature").orderBy("set_key"))
+    candidates = published.select("set_key", smallest.alias("hub")).filter("set_key <> hub")
     candidates = candidates.select("hub", "set_key").distinct().checkpoint()
 
     sketches = described.filter("set_key is not null").groupBy("set_key")
@@ -371,16 +371,26 @@ def shingle_components(
 
     around = judged.join(component.withColumnRenamed("node", "set_key"), "set_key", "left")
     around = around.select("hub", "set_key", F.coalesce("component", "set_key").alias("component"))
-    open_hubs = around.groupBy("hub").agg(
-        F.min("component").alias("first"), F.max("component").alias("last"), F.count("*").alias("members")
+    sizes = around.groupBy("hub", "component").count().groupBy("hub")
+    open_hubs = sizes.agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("members"))
+    open_hubs = open_hubs.filter(F.col("members") > F.col("main.count")).select(
+        "hub",
+        F.col("main.component").alias("main"),
+        F.ceil((F.col("members") - F.col("main.count")) / BLOCK_SETS).alias("rows"),
+        F.ceil(F.col("members") / BLOCK_SETS).alias("columns"),
     )
-    open_hubs = open_hubs.filter("first <> last").select("hub", F.ceil(F.col("members") / BLOCK_SETS).alias("blocks"))
-    block = F.pmod(F.xxhash64("set_key"), F.col("blocks"))
-    members = around.join(open_hubs, "hub").withColumn("block", block)
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    members = members.select(
-        "hub", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"), "set_key", "component"
+    members, number = around.join(open_hubs, "hub"), F.xxhash64("set_key")
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
+    # Sets outside the hub's largest component meet all its sets; the others needn't meet.
+    outside = members.filter("component <> main").select(
+        "hub", F.pmod(number, F.col("rows")).alias("row"), every("columns").alias("column"), "set_key", "component"
     )
+    members = members.select(
+        "hub", every("rows").alias("row"), F.pmod(number, F.col("columns")).alias("column"), "set_key", "component"
+    ).union(outside)
     place = "hub long, row long, column long, set_key long, component long"
     members = members.join(sketches, "set_key").groupBy("hub", "row", "column")
     members = members.applyInArrow(lambda table: _likely_in_block(table, percent), place).checkpoint()
