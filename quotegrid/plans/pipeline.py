@@ -230,16 +230,30 @@ def publish_analytics(
 
     The two current-date tables replace only their date's partition, so a
     re-run on the same day does not duplicate them.  The four per-asset
-    tables are replaced.  Per-asset metrics and their ranks are computed in
-    one pass over the history and staged once; the four per-asset tables
-    are projections of that small staged table.
+    tables are replaced.
     """
+    publish_current(history, analytics_root)
+    return publish_per_asset(spark, history, analytics_root)
+
+
+def publish_current(history: DataFrame, analytics_root: str) -> None:
+    """Write the latest date's price ranking and cap order into their tables."""
     root = analytics_root.rstrip("/")
     replace_partitions(
         current_price_ranking(history), f"{root}/current_price_ranking"
     )
     replace_partitions(current_rows(history), f"{root}/current_market_cap_order")
 
+
+def publish_per_asset(
+    spark: SparkSession, history: DataFrame, analytics_root: str
+) -> DataFrame:
+    """Replace the four per-asset tables and return the leaderboard.
+
+    Metrics and their ranks are computed in one pass over the history and
+    staged once; the four tables are projections of that small staged table.
+    """
+    root = analytics_root.rstrip("/")
     # Metrics and their three ranks are computed once and staged (one row
     # per asset); the four per-asset tables are projections of it.
     staged = stage(ranked_metrics(asset_metrics(history)), work_dir(spark, "metrics"))
@@ -311,21 +325,40 @@ def catch_up_daily_runs(
     """One daily run per snapshot file, in name order, all publishing to one place.
 
     A file that fails its gate adds and publishes nothing, and the next one
-    follows.  Returns the published current-price table (None if no run
-    succeeded) and what failed, by file name.  The names, one per fetch, are
-    the only thing that comes to the driver.
+    follows.  The per-asset tables, which every run replaces, are written once
+    after the last.  ``<analytics_root>/run_report`` holds one row per file: its
+    counts, whether it passed, and the ids left without a valid row.
+
+    Returns the published current-price table (None if no run succeeded) and
+    what failed, by file name.  The names, one per fetch, are the only thing
+    that comes to the driver.
     """
-    failed = {}
+    root, failed = analytics_root.rstrip("/"), {}
     names = [r[0] for r in snapshot_files.select("file_name").distinct().orderBy("file_name").collect()]
     for name in names:
+        records = parse_snapshot_bodies(snapshot_files.filter(F.col("file_name") == name))
+        staging = work_dir(spark, "catch-up-staging")
         try:
-            run_daily_job(spark, snapshot_files.filter(F.col("file_name") == name), history_path, analytics_root, min_survival)
+            outcome = validate_and_stage(records, staging, min_survival)
         except QualityGateError as exc:
             failed[name] = str(exc)
+        else:
+            append_partitioned(outcome.valid, history_path)
+            publish_current(read_history(spark, history_path), root)
+        replace_partitions(_run_report(spark, staging, name, failed.get(name)), f"{root}/run_report", "file_name")
     if len(failed) == len(names):
         return None, failed
-    published = spark.read.parquet(f"{analytics_root.rstrip('/')}/current_price_ranking")
-    return published, failed
+    publish_per_asset(spark, read_history(spark, history_path), root)
+    return spark.read.parquet(f"{root}/current_price_ranking"), failed
+
+
+def _run_report(spark: SparkSession, staging: str, name: str, error: str | None) -> DataFrame:
+    """The staged quality report of one file, with the ids it lost."""
+    lost = spark.read.parquet(f"{staging}_rejected_ids").agg(F.sort_array(F.collect_list("id")).alias("rejected_ids"))
+    report = spark.read.parquet(f"{staging}_report").select("rows_before", "rows_after")
+    outcome = [F.lit(error is None).alias("passed"), F.lit(error).cast("string").alias("error"), F.lit(name).alias("file_name")]
+    # Both have one row.
+    return report.join(lost).select("*", *outcome)
 
 
 def quarantine_rejected(spark: SparkSession, records: DataFrame, history_path: str) -> DataFrame:
