@@ -221,15 +221,23 @@ def _judge(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Recor
 
 
 def _likely_in_block(table: pa.Table, percent: int) -> pa.Table:
-    """The sets of a block that may link with one in another component, each once."""
+    """The sets of a block that may link with one in another component, each once.
+
+    The smaller of two counts is the number of levels that both reach, so the
+    bounds of all pairs are a sum of products of 0/1 matrices.
+    """
     table = table.take(np.unique(table["set_key"].to_numpy(), return_index=True)[1])
-    sketches, sizes, components = (table[c].to_pylist() for c in ("sketch", "n_shingles", "component"))
-    sizes, components = np.array(sizes), np.array(components)
-    likely = [
-        bool((_may_link(one, size, sketches, sizes, percent) & (components != own)).any())
-        for one, size, own in zip(sketches, sizes, components, strict=True)
-    ]
-    return table.select(["hub", "row", "column", "set_key", "component"]).filter(pa.array(likely, pa.bool_()))
+    sizes, components = table["n_shingles"].to_numpy(), table["component"].to_numpy()
+    sketches = table["sketch"].to_pylist()
+    unknown = np.array([not sketch for sketch in sketches], bool)
+    counts = np.frombuffer(b"".join(sketch or bytes(BUCKETS) for sketch in sketches), np.uint8).reshape(-1, BUCKETS)
+    shared = np.zeros((len(sizes), len(sizes)), np.float32)
+    for level in range(1, int(counts.max(initial=0)) + 1):
+        reached = (counts >= level).astype(np.float32)
+        shared += reached @ reached.T
+    shared = np.where(unknown | unknown[:, None], np.minimum(sizes, sizes[:, None]), shared.astype(np.int64))
+    likely = _similar(shared, sizes[:, None], sizes, percent) & (components[:, None] != components)
+    return table.select(["hub", "row", "column", "set_key", "component"]).filter(pa.array(likely.any(axis=1)))
 
 
 def _verify(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
