@@ -51,8 +51,9 @@ from quotegrid.schema import (
     TIMESTAMP_COLUMNS,
     measure_columns,
 )
+from quotegrid.sources import snapshots
 from quotegrid.sources.snapshots import is_whole_json, land_snapshots, parse_snapshot_bodies
-from quotegrid.sources.history import replace_partitions
+from quotegrid.sources.history import overwrite_table, replace_partitions
 from quotegrid.sources.tables import (
     LANDING_FILES,
     MARKET_SNAPSHOTS,
@@ -93,12 +94,18 @@ def _published_by_date(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path).select(table.columns)
 
 
+def _published(table: DataFrame, path: str) -> DataFrame:
+    overwrite_table(table, path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 # --- reports over the processed history -----------------------------------
 
 
 def current_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest date's rows ranked by price, highest first."""
-    return hist.current_price_ranking(_history(spark, data_dir))
+    ranked = hist.current_price_ranking(_history(spark, data_dir))
+    return _published_by_date(ranked, work_dir(spark, "current-prices"))
 
 
 def current_market_cap_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,15 +136,15 @@ def current_price_top_n(spark: SparkSession, data_dir: str, n: int = 10) -> Data
 def avg_market_cap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean cap per name over the whole history, ranked highest first."""
     metrics = asset_metrics(_history(spark, data_dir)).select("name", "avg_market_cap")
-    return rank_avg_market_cap(metrics).select(
-        "name", "avg_market_cap", "avg_market_cap_rank"
-    )
+    ranked = rank_avg_market_cap(metrics).select("name", "avg_market_cap", "avg_market_cap_rank")
+    return _published(ranked, work_dir(spark, "average-caps"))
 
 
 def avg_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact mean price per name, rounded to 3 places, ranked highest first."""
     metrics = asset_metrics(_history(spark, data_dir)).select("name", "average_price")
-    return rank_avg_price(metrics).select("name", "average_price", "avg_price_rank")
+    ranked = rank_avg_price(metrics).select("name", "average_price", "avg_price_rank")
+    return _published(ranked, work_dir(spark, "average-prices"))
 
 
 def volume_ratio_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,9 +152,8 @@ def volume_ratio_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     metrics = asset_metrics(_history(spark, data_dir)).select(
         "name", "vol_market_ratio", "total_volume"
     )
-    return rank_peak_ratio(metrics).select(
-        "name", "vol_market_ratio", "total_volume", "vol_market_rank"
-    )
+    ranked = rank_peak_ratio(metrics).select("name", "vol_market_ratio", "total_volume", "vol_market_rank")
+    return _published(ranked, work_dir(spark, "volume-ratios"))
 
 
 def peak_ratio_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -437,6 +443,13 @@ def scan_all_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_snapshot_bodies(_landing(spark, data_dir))
 
 
+def scan_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw archive stored as JSON Lines, which many tasks can share, and read back."""
+    path = work_dir(spark, "record-lines")
+    snapshots.write_record_lines(_raw(spark, data_dir), path)
+    return snapshots.scan_record_lines(spark, path).drop("source_file")
+
+
 def snapshot_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed file: fetch time, parse status, counts and earlier copy.
 

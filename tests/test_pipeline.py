@@ -5,12 +5,13 @@ import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotegrid.operators.history import daily_coverage
 from quotegrid.operators.validation import QualityGateError
 from quotegrid.plans import pipeline
 from quotegrid.schema import PROCESSED_COLUMNS, RECORD_COLUMNS
-from quotegrid.sources.history import append_partitioned, read_history
+from quotegrid.sources.history import append_partitioned, overwrite_partitioned, read_history
 from quotegrid.streaming.ingest import IngestPaths, ingest_incremental, ingest_report, streamed_coverage
 from tests.rows import golden_rows, raw_frame, record
 
@@ -214,3 +215,19 @@ def test_catching_up_skips_failing_files(spark, scratch):
     published, failed = pipeline.catch_up_daily_runs(spark, files, history, analytics)
     assert list(failed) == names[2:]
     assert sorted(str(r.updated_date) for r in published.collect()) == ["2024-04-01", "2024-04-02"]
+    report = {r.file_name: r for r in spark.read.parquet(os.path.join(analytics, "run_report")).collect()}
+    assert [report[name].passed for name in names] == [True, True, False]
+    assert report[names[0]].rows_after == 1 and report[names[2]].error == failed[names[2]]
+
+
+def test_failed_replacement_leaves_the_history(spark, scratch):
+    history = _history(spark, scratch)
+    before = read_history(spark, history)
+    rows = _multiset(before)
+    failing = before.withColumn("name", F.when(F.col("id") == "a", F.raise_error(F.lit("made up"))).otherwise(F.col("name")))
+    with pytest.raises(Exception, match="made up"):
+        overwrite_partitioned(failing, history)
+    assert _multiset(read_history(spark, history)) == rows
+    overwrite_partitioned(before.filter("id = 'a'"), history)
+    append_partitioned(before.filter("id = 'c'"), history)
+    assert {r.id for r in read_history(spark, history).collect()} == {"a", "c"}
