@@ -598,3 +598,91 @@ FROM archived FULL JOIN stored USING (id, updated_date)
 WHERE id IS NOT NULL AND updated_date IS NOT NULL
 GROUP BY updated_date
 """
+
+HISTORY_WITH_LABELS = f"""
+WITH periods AS ({NAME_AND_SYMBOL_PERIODS}),
+named AS (SELECT id, max_by(name, valid_from) AS latest_name, min(valid_from) AS first_from FROM periods GROUP BY id)
+SELECT h.id, h.name, n.latest_name, p.symbol, p.image, h.updated_date, h.last_updated, h.current_price, h.market_cap
+FROM price_history h
+LEFT JOIN named n ON n.id = h.id
+LEFT JOIN periods p ON p.id = h.id AND p.valid_from <= greatest(h.last_updated, n.first_from)
+  AND (p.valid_to IS NULL OR greatest(h.last_updated, n.first_from) < p.valid_to) AND h.last_updated IS NOT NULL
+"""
+
+GROWTH_OF_LEADING_COINS = f"""
+WITH boards AS ({LEADERBOARD_AS_OF_EACH_DATE.replace("name", "id")}),
+dates AS (
+  SELECT updated_date, lag(updated_date) OVER (ORDER BY updated_date) AS previous
+  FROM (SELECT DISTINCT updated_date FROM price_history WHERE updated_date IS NOT NULL)
+),
+prices AS (
+  SELECT d.updated_date, h.id, h.current_price AS price
+  FROM dates d JOIN price_history h ON h.updated_date <= d.updated_date
+  QUALIFY row_number() OVER (PARTITION BY d.updated_date, h.id
+    ORDER BY h.updated_date DESC, h.last_updated DESC NULLS LAST, h.current_price DESC) = 1
+),
+growth AS (
+  SELECT d.updated_date, b.top_performing_rank <= 5 AS is_top, now.price / before.price AS growth
+  FROM dates d JOIN boards b ON b.as_of_date = d.previous
+  JOIN prices before ON before.updated_date = d.previous AND before.id = b.id AND before.price <> 0
+  JOIN prices now ON now.updated_date = d.updated_date AND now.id = b.id
+),
+means AS (
+  SELECT updated_date, count(*) FILTER (is_top) AS top_coins, avg(growth) FILTER (is_top) AS top_growth,
+         avg(growth) AS all_growth
+  FROM growth GROUP BY updated_date
+)
+SELECT updated_date, coalesce(top_coins, 0) AS top_coins, top_growth, all_growth,
+       100 * product(coalesce(top_growth, 1)) OVER w AS top_value,
+       100 * product(coalesce(all_growth, 1)) OVER w AS all_value
+FROM dates LEFT JOIN means USING (updated_date)
+WINDOW w AS (ORDER BY updated_date)
+"""
+
+GAPS_BETWEEN_FETCHES = """
+WITH fetches AS (
+  SELECT DISTINCT id, try_strptime(snapshot_file, 'crypto_market_data_raw_%Y-%m-%d_%H-%M-%S.json')::TIMESTAMP AS seen
+  FROM market_snapshots
+),
+gaps AS (
+  SELECT id, seen AS last_seen, lead(seen) OVER (PARTITION BY id ORDER BY seen) AS seen_again
+  FROM fetches WHERE id IS NOT NULL AND seen IS NOT NULL
+)
+SELECT id, last_seen, seen_again FROM gaps
+WHERE coalesce(seen_again, (SELECT max(seen) FROM fetches)) > last_seen + INTERVAL 7 DAY
+"""
+
+# Every processed column but the update time, null matching null.
+_SAME_OBSERVATION = " AND ".join(
+    f"s.{column} IS NOT DISTINCT FROM v.{column}" for column in _PROCESSED.split(", ") if column != "last_updated"
+)
+
+RANKS_CHANGED_BY_LATE_ROWS = f"""
+WITH {_observations(False)},
+added AS (
+  SELECT v.updated_date, v.current_price FROM checked v
+  WHERE v.is_valid AND v.updated_date IS NOT NULL AND NOT EXISTS (SELECT 1 FROM price_history s WHERE {_SAME_OBSERVATION})
+),
+stored AS (
+  SELECT updated_date, current_price, false AS is_new,
+         rank() OVER (PARTITION BY updated_date ORDER BY current_price DESC) AS old_rank
+  FROM price_history WHERE updated_date IN (SELECT updated_date FROM added)
+),
+ranked AS (
+  SELECT *, rank() OVER (PARTITION BY updated_date ORDER BY current_price DESC) AS new_rank
+  FROM (SELECT * FROM stored UNION ALL SELECT *, true, NULL FROM added)
+)
+SELECT updated_date, count(*) FILTER (NOT is_new) AS stored_rows, count(*) FILTER (is_new) AS added_rows,
+       count(*) FILTER (old_rank <> new_rank) AS reranked_rows
+FROM ranked GROUP BY updated_date
+"""
+
+# Exact counts, which estimates can be held against.
+EXACT_TRAILING_COINS = """
+SELECT d.updated_date,
+       count(DISTINCT h.id) FILTER (h.updated_date >= d.updated_date - 6) AS coins_7d,
+       count(DISTINCT h.id) AS coins_to_date
+FROM (SELECT DISTINCT updated_date FROM price_history WHERE updated_date IS NOT NULL) d
+JOIN price_history h ON h.updated_date <= d.updated_date
+GROUP BY d.updated_date
+"""

@@ -32,7 +32,8 @@ from quotegrid.operators.metrics import (
     rank_avg_price,
     rank_peak_ratio,
 )
-from quotegrid.operators import trends
+from quotegrid.operators import coverage, trends
+from quotegrid.operators.labels import label_history
 from quotegrid.operators.observations import dedup_observations, with_series_stats
 from quotegrid.operators.validation import (
     rejected_ids as rejected_ids_op,
@@ -42,6 +43,7 @@ from quotegrid.operators.validation import (
     with_rule_flags,
 )
 from quotegrid.plans import pipeline
+from quotegrid.plans.leaderboard_history import leaderboard_backtest as board_backtest
 from quotegrid.plans.leaderboard_history import leaderboard_history as board_history
 from quotegrid.plans.sql_view import averages_via_sql
 from quotegrid.schema import (
@@ -52,6 +54,7 @@ from quotegrid.schema import (
     measure_columns,
 )
 from quotegrid.sources import snapshots
+from quotegrid.sources.drift import schema_drift
 from quotegrid.sources.snapshots import is_whole_json, land_snapshots, parse_snapshot_bodies
 from quotegrid.sources.history import overwrite_table, replace_partitions
 from quotegrid.sources.tables import (
@@ -254,6 +257,22 @@ def asset_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.asset_risk(_history(spark, data_dir))
 
 
+def trailing_distinct_coins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated coins of the past seven days and of all days so far, per date."""
+    path = work_dir(spark, "coin-sketches")
+    return coverage.trailing_distinct_coins(pipeline.stage(coverage.daily_coin_sketches(_history(spark, data_dir)), path))
+
+
+def leaderboard_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per date, whether the leaderboard's best coins gained more than all ranked ones."""
+    return board_backtest(_history(spark, data_dir))
+
+
+def labelled_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history with each coin's symbol and logo at the time, and its latest name."""
+    return label_history(_history(spark, data_dir), trends.asset_periods(_raw(spark, data_dir)))
+
+
 def guarded_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume-to-cap ratio of every history row, 0.0 without a positive cap."""
     return hist.guarded_ratio(_history(spark, data_dir))
@@ -450,6 +469,11 @@ def scan_record_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.scan_record_lines(spark, path).drop("source_file")
 
 
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields and JSON kinds found in landed files, with the values that reading loses."""
+    return schema_drift(_landing(spark, data_dir))
+
+
 def snapshot_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed file: fetch time, parse status, counts and earlier copy.
 

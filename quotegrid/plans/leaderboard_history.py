@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quotegrid.functions.numeric import exact_mean_half_up, exact_sum, volume_cap_ratio
 from quotegrid.operators.metrics import RATIO_PLACES, PRICE_PLACES, leaderboard_from_metrics
+from quotegrid.operators.trends import INDEX_START, daily_values
 from quotegrid.schema import PARTITION_COLUMN
 
 
@@ -76,3 +77,45 @@ def leaderboard_history(history: DataFrame, key: str = "name") -> DataFrame:
         F.col("peak.v").alias("total_volume"),
     )
     return leaderboard_from_metrics(metrics, key, partition_by=["as_of_date"])
+
+
+def leaderboard_backtest(history: DataFrame, top: int = 5) -> DataFrame:
+    """Per date, how coins did since the date before: the then best ``top``, and all ranked ones.
+
+    A coin's price at a date is that of its newest row so far.  Growth is the mean
+    of the coins' price ratios, null where no coin had a price other than 0; the
+    two values chain it from 100.  Nothing in a row depends on later dates.
+    """
+    by_coin = Window.partitionBy("id").orderBy(PARTITION_COLUMN)
+    dates = history.select(PARTITION_COLUMN).dropna().distinct()
+    # One row per date, so one task can hold them all.
+    calendar = Window.orderBy(PARTITION_COLUMN)
+    steps = dates.withColumn("next_date", F.lead(PARTITION_COLUMN).over(calendar))
+    closes = daily_values(history, "current_price").withColumn("close", F.struct("value")).drop("value")
+    first_seen = closes.groupBy("id").agg(F.min(PARTITION_COLUMN).alias("first"))
+    grid = first_seen.join(F.broadcast(steps), F.col(PARTITION_COLUMN) >= F.col("first")).drop("first")
+    known = grid.join(closes, ["id", PARTITION_COLUMN], "left").withColumn(
+        "value", F.last("close", ignorenulls=True).over(by_coin)["value"]
+    )
+    moves = known.withColumn("next_value", F.lead("value").over(by_coin)).filter("next_date is not null and value <> 0")
+    board = leaderboard_history(history, "id").select(
+        "id", F.col("as_of_date").alias(PARTITION_COLUMN), (F.col("top_performing_rank") <= top).alias("is_top")
+    )
+    growth = F.col("next_value") / F.col("value")
+    grown = moves.join(board, ["id", PARTITION_COLUMN]).groupBy(F.col("next_date").alias(PARTITION_COLUMN)).agg(
+        F.count_if("is_top").alias("top_coins"),
+        F.avg(F.when(F.col("is_top"), growth)).alias("top_growth"),
+        F.avg(growth).alias("all_growth"),
+    )
+
+    def chained(growth_column: str):
+        return F.lit(INDEX_START) * F.product(F.coalesce(growth_column, F.lit(1.0))).over(calendar)
+
+    return dates.join(grown, PARTITION_COLUMN, "left").select(
+        PARTITION_COLUMN,
+        F.coalesce("top_coins", F.lit(0)).alias("top_coins"),
+        "top_growth",
+        "all_growth",
+        chained("top_growth").alias("top_value"),
+        chained("all_growth").alias("all_value"),
+    )

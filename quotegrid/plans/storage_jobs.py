@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotegrid.operators.history import current_price_ranking
+from quotegrid.operators.history import current_price_ranking, daily_rankings
 from quotegrid.plans import pipeline
+from quotegrid.plans.corrections import republish_changed_dates as republish
 from quotegrid.schema import CURRENT_COLUMNS, PROCESSED_COLUMNS
-from quotegrid.sources.history import append_partitioned
+from quotegrid.sources.history import append_partitioned, read_history, replace_partitions
 from quotegrid.sources import snapshots
 from quotegrid.sources.snapshots import parse_snapshot_bodies
 from quotegrid.sources.tables import (
@@ -25,6 +26,7 @@ from quotegrid.sources.tables import (
     work_dir,
 )
 from quotegrid.streaming.ingest import IngestPaths, ingest_incremental as ingest, streamed_coverage
+from quotegrid.streaming.silences import follow_silences, silences
 
 
 # Reference SQL for compact_history (DuckDB, over the price_history view):
@@ -72,6 +74,23 @@ def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.compact_history(spark, history)
 
 
+def republish_changed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the raw archive to the stored history and correct its published price rankings."""
+    history, rankings = stage_history(spark, data_dir), work_dir(spark, "price-rankings")
+    replace_partitions(daily_rankings(read_history(spark, history), "current_price", "current_price_rank"), rankings)
+    return republish(spark, read_table(spark, data_dir, MARKET_SNAPSHOTS), history, rankings)
+
+
+def silent_coin_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the raw records and list the silences of each coin."""
+    work = work_dir(spark, "silences")
+    # A stream reads a folder, which a table in one file isn't.
+    records = pipeline.stage(read_table(spark, data_dir, MARKET_SNAPSHOTS).select("snapshot_file", "id"), f"{work}/records")
+    records = spark.readStream.schema(records.schema).parquet(f"{work}/records")
+    follow_silences(records, f"{work}/alerts", f"{work}/checkpoint")
+    return silences(spark, f"{work}/alerts")
+
+
 def run_daily_job(spark: SparkSession, data_dir: str) -> DataFrame:
     history = stage_history(spark, data_dir)
     return pipeline.run_daily_job(

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from quotegrid.plans import duckdb_sql as sql
-from quotegrid.plans import jobs
+from quotegrid.plans import jobs, storage_jobs
 from tests.compare import diff, duckdb_rows
 
 PAIRS = {
@@ -55,6 +55,10 @@ PAIRS = {
     "snapshot_duplicate_report": (jobs.snapshot_duplicate_report, sql.DUPLICATES_PER_FILE),
     "snapshot_file_inventory": (jobs.snapshot_file_inventory, sql.LANDED_FILE_INVENTORY),
     "process_backfill": (jobs.process_backfill, sql.VALID_OBSERVATIONS),
+    "labelled_history": (jobs.labelled_history, sql.HISTORY_WITH_LABELS),
+    "leaderboard_backtest": (jobs.leaderboard_backtest, sql.GROWTH_OF_LEADING_COINS),
+    "silent_coin_alerts": (storage_jobs.silent_coin_alerts, sql.GAPS_BETWEEN_FETCHES),
+    "republish_changed_dates": (storage_jobs.republish_changed_dates, sql.RANKS_CHANGED_BY_LATE_ROWS),
     "publish_analytics": (jobs.publish_analytics, sql.WEIGHTED_LEADERBOARD),
 }
 
@@ -68,3 +72,13 @@ def test_job_matches_duckdb(spark, name, folder):
     expected = duckdb_rows(data_dir, statement)
     problem = diff(got, expected)
     assert not problem, problem
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_trailing_estimates_are_close_to_exact_counts(spark, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    exact = {row[0]: row[1:] for row in duckdb_rows(data_dir, sql.EXACT_TRAILING_COINS)}
+    estimated = {row[0]: row[1:] for row in jobs.trailing_distinct_coins(spark, data_dir).collect()}
+    assert estimated.keys() == exact.keys()
+    for date, counts in exact.items():
+        assert estimated[date] == pytest.approx(counts, rel=0.03)
