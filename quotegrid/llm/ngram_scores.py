@@ -33,6 +33,9 @@ TUNING_SHARE = 0.05
 
 BLOCK_TOKENS = 1_500_000
 
+# Counts are summed by ranges of hashes, each about what this many blocks ask for.
+BLOCKS_PER_RANGE = 4
+
 # Contexts are grouped by the logarithm of their count.
 CONTEXTS = 48
 EM_STEPS = 60
@@ -115,19 +118,21 @@ def _words_and_pairs(tokens: np.ndarray, words: np.ndarray) -> Iterator[tuple[np
 
 def _ask(batches: Iterator[pa.RecordBatch], bits: int) -> Iterator[pa.RecordBatch]:
     """The distinct words and pairs of each block, by ranges of their hashes."""
+    starts = np.arange(1, 2**bits, dtype=np.uint64) << np.uint64(64 - max(bits, 1))
     for batch in batches:
         for row in batch.select(["block", "role", "tokens", "words"]).to_pylist():
             found = _words_and_pairs(unpack(row["tokens"], np.uint32), unpack(row["words"], np.uint64))
             for pairs, (_, hashes, counts) in enumerate(found):
-                cuts = np.searchsorted(hashes >> np.uint64(63 - bits), np.arange(2 ** (bits + 1) + 1))
-                for part in np.flatnonzero(np.diff(cuts)).tolist():
-                    own = slice(cuts[part], cuts[part + 1])
-                    asked = {"block": row["block"], "role": row["role"], "part": part, "pairs": bool(pairs)}
-                    asked |= {"hashes": pack(hashes[own]), "counts": pack(counts[own].astype(np.int64))}
-                    yield pa.RecordBatch.from_pylist([asked], pa.schema([
-                        ("block", pa.int64()), ("role", pa.int32()), ("part", pa.int64()), ("pairs", pa.bool_()),
-                        ("hashes", pa.binary()), ("counts", pa.binary()),
-                    ]))
+                cuts = [0, *np.searchsorted(hashes, starts).tolist(), len(hashes)]
+                ranges = [(part, slice(*ends)) for part, ends in enumerate(zip(cuts, cuts[1:])) if ends[0] < ends[1]]
+                yield pa.RecordBatch.from_pydict({
+                    "block": pa.array([row["block"]] * len(ranges), pa.int64()),
+                    "role": pa.array([row["role"]] * len(ranges), pa.int32()),
+                    "part": pa.array([part for part, _ in ranges], pa.int64()),
+                    "pairs": pa.array([bool(pairs)] * len(ranges)),
+                    "hashes": pa.array([pack(hashes[own]) for _, own in ranges], pa.binary()),
+                    "counts": pa.array([pack(counts[own].astype(np.int64)) for _, own in ranges], pa.binary()),
+                })
 
 
 def _answer(asked: pa.Table) -> pa.Table:
@@ -258,7 +263,7 @@ def train_and_score(docs: DataFrame, held_out: Column, id_col: str = "doc_id", t
         partial(_to_blocks, id_type=to_arrow_type(id_type)),
         f"block long, role int, ids array<{id_type.simpleString()}>, lengths binary, tokens binary, words binary",
     ).checkpoint()
-    bits = max(0, blocks.count() - 1).bit_length()
+    bits = (max(0, blocks.count() - 1) // BLOCKS_PER_RANGE).bit_length()
     asked = blocks.mapInArrow(
         partial(_ask, bits=bits), "block long, role int, part long, pairs boolean, hashes binary, counts binary"
     )
