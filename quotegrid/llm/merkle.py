@@ -10,6 +10,7 @@ Everything here builds Spark column expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -54,10 +55,6 @@ def fingerprint(leaves: Column) -> Column:
     return F.concat_ws(":", root, leaves)
 
 
-def _paragraphs(print_: Column) -> Column:
-    return F.split(F.substring_index(print_, ":", -1), "[,;]")
-
-
 def likeness(left: Column, right: Column) -> Column:
     """Share of leaves that two fingerprints have in common, from 0 to 1.
 
@@ -73,12 +70,74 @@ def likeness(left: Column, right: Column) -> Column:
     return F.when(left == right, 1.0).otherwise(2.0 * shared / (F.size(a) + F.size(b)))
 
 
-def edited_paragraphs(before: Column, after: Column) -> Column:
-    """Numbers (from 0) of the paragraphs of ``after`` that ``before`` doesn't have."""
-    old = _paragraphs(before)
-    new = F.transform(_paragraphs(after), lambda p, n: F.struct(n.alias("number"), p.alias("paragraph")))
-    changed = F.filter(new, lambda p: ~F.array_contains(old, p["paragraph"]))
-    return F.when(before == after, F.array().cast("array<int>")).otherwise(F.transform(changed, lambda p: p["number"]))
+def _let(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function`` of a value that is worked out once, however often it is used."""
+    return F.transform(F.array(value), function)[0]
+
+
+def _changed_range(old: Column, new: Column) -> Column:
+    """Where two lists differ: ``first`` place, and how many were ``removed`` and ``added`` there."""
+
+    def alike(a: Column, b: Column) -> Column:
+        unlike = F.array_position(F.zip_with(a, b, lambda x, y: x.eqNullSafe(y)), F.lit(False))
+        return F.when(unlike == 0, F.size(a)).otherwise(unlike - 1).cast("int")
+
+    def between(ends: Column) -> Column:
+        before, after = ends["before"], F.least(ends["after"], F.size(old) - ends["before"], F.size(new) - ends["before"])
+        return F.struct(
+            before.alias("first"), (F.size(old) - before - after).alias("removed"), (F.size(new) - before - after).alias("added")
+        )
+
+    return _let(F.struct(alike(old, new).alias("before"), alike(F.reverse(old), F.reverse(new)).alias("after")), between)
+
+
+def edits(before: Column, after: Column) -> Column:
+    """Where one text was edited to become another, by their fingerprints.
+
+    One entry per place: from ``paragraph`` of ``section`` on (both from 0),
+    ``removed`` paragraphs gave way to ``added`` ones.  Sections that are alike at
+    the start and the end are passed over.  Those between are compared one by
+    one, or as a whole if their number changed; paragraphs are then counted
+    from the first of these sections.  Several edits within a section are
+    reported as the range from the first to the last.  The time grows with the
+    length of the texts only.
+    """
+
+    def sections(print_: Column) -> Column:
+        return F.split(F.substring_index(print_, ":", -1), ";")
+
+    def pairs(texts: Column) -> Column:
+        def cut(place: Column) -> Column:
+            old = F.slice(texts["old"], place["first"] + 1, place["removed"])
+            new = F.slice(texts["new"], place["first"] + 1, place["added"])
+            whole = F.struct(F.lit(0).alias("number"), F.array_join(old, ",").alias("old"), F.array_join(new, ",").alias("new"))
+            single = F.transform(
+                F.arrays_zip(old.alias("old"), new.alias("new")),
+                lambda pair, number: F.struct(number.alias("number"), pair["old"].alias("old"), pair["new"].alias("new")),
+            )
+            chosen = F.when(place["removed"] == place["added"], single).otherwise(F.array(whole))
+            return F.transform(
+                F.filter(chosen, lambda pair: pair["old"] != pair["new"]),
+                lambda pair: F.struct((place["first"] + pair["number"]).alias("section"), pair["old"].alias("old"), pair["new"].alias("new")),
+            )
+
+        return _let(_changed_range(texts["old"], texts["new"]), cut)
+
+    def place(pair: Column) -> Column:
+        # No section at all has no paragraphs, while an empty one has one.
+        def paragraphs(section: Column) -> Column:
+            return F.filter(F.split(section, ","), lambda paragraph: paragraph != "")
+
+        def named(found: Column) -> Column:
+            return F.struct(
+                pair["section"].alias("section"), found["first"].alias("paragraph"), found["removed"].alias("removed"), found["added"].alias("added")
+            )
+
+        lists = F.struct(paragraphs(pair["old"]).alias("old"), paragraphs(pair["new"]).alias("new"))
+        return _let(_let(lists, lambda both: _changed_range(both["old"], both["new"])), named)
+
+    texts = F.struct(sections(before).alias("old"), sections(after).alias("new"))
+    return F.transform(_let(texts, pairs), place)
 
 
 def with_fingerprints(rows: DataFrame, **texts: str) -> DataFrame:
