@@ -31,6 +31,8 @@ WINDOW = 3
 # that one symbol in a group without any isn't an outlier.
 FEATURES = {"word_length": 0.15, "symbols": 0.5, "repeats": 0.5, "same_lines": 0.5}
 
+# Where the search for the tightest part begins.
+QUARTILES = [0.25, 0.5, 0.75]
 CORE_SHARE = 0.75
 CONCENTRATION_STEPS = 4
 LEAST_ROWS = 50
@@ -141,14 +143,17 @@ def _triangular_root(estimate: DataFrame) -> DataFrame:
 def robust_estimates(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Centre and triangular root of the tightest part of each group.
 
-    Starts from medians and quartiles.  Each step keeps the rows nearest to the
-    centre and takes their mean and covariance, which never widens the
-    estimate.  Groups are only ever seen through partial aggregates.
+    Starts from the lower quartiles, the medians and the upper quartiles.  Each
+    step keeps the rows nearest to the centre and takes their mean and
+    covariance, which never widens the estimate.  Of the three results of a
+    group, the one whose covariance has the smallest determinant is returned.
+    Groups are only ever seen through partial aggregates.
     """
     names, size = list(FEATURES), len(FEATURES)
-    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"q_{i}") for i, name in enumerate(names)]
-    estimate = rows.groupBy(*groups).agg(F.count("*").alias("rows"), *quartiles)
-    estimate = estimate.select(*groups, "rows", *(F.col(f"q_{i}")[1].alias(f"mean_{i}") for i in range(size)), *(
+    quartiles = [F.percentile_approx(name, QUARTILES, 1000).alias(f"q_{i}") for i, name in enumerate(names)]
+    starts = F.explode(F.array(*map(F.lit, range(len(QUARTILES))))).alias("start")
+    estimate = rows.groupBy(*groups).agg(F.count("*").alias("rows"), *quartiles).select("*", starts)
+    estimate = estimate.select(*groups, "start", "rows", *(F.get(f"q_{i}", "start").alias(f"mean_{i}") for i in range(size)), *(
         (F.greatest((F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349, F.lit(FEATURES[names[i]])) if i == j else F.lit(0.0))
         .alias(f"root_{i}_{j}") for i in range(size) for j in range(i + 1)
     )).checkpoint()
@@ -159,13 +164,17 @@ def robust_estimates(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
     for j, i in combinations_with_replacement(range(size), 2):
         spread = F.coalesce(F.covar_pop(names[i], names[j]), F.lit(0.0)) * widen
         moments.append((spread + (FEATURES[names[i]] ** 2 if i == j else 0)).alias(f"cov_{i}_{j}"))
+    rows, tries = rows.select(*groups, *names, starts), [*groups, "start"]
     for _ in range(CONCENTRATION_STEPS):
-        near = _with_distance(rows, groups, estimate).select(*groups, *names, "rows", "distance")
-        cut = near.groupBy(*groups).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("cut")).checkpoint()
-        core = null_safe_join(near, cut, groups).filter("distance <= cut")
-        estimate = core.groupBy(*groups).agg(F.max("rows").alias("rows"), *moments)
+        near = _with_distance(rows, tries, estimate).select(*tries, *names, "rows", "distance")
+        cut = near.groupBy(*tries).agg(F.percentile_approx("distance", CORE_SHARE, 1000).alias("cut")).checkpoint()
+        core = null_safe_join(near, cut, tries).filter("distance <= cut")
+        estimate = core.groupBy(*tries).agg(F.max("rows").alias("rows"), *moments)
         estimate = _triangular_root(estimate.checkpoint())
-    return estimate
+    # The determinant is the square of this product.
+    determinant = reduce(Column.__mul__, (F.col(f"root_{i}_{i}") for i in range(size)))
+    found = F.struct(determinant.alias("determinant"), "start", *estimate.drop(*tries).columns)
+    return estimate.groupBy(*groups).agg(F.min(found).alias("found")).select(*groups, "found.*").drop("determinant", "start")
 
 
 def estimates_for_all(rows: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -5,7 +5,10 @@ import random
 import re
 from collections import Counter
 
-from quotegrid.llm.quality_outliers import corpus_quality, judge_quality
+import numpy as np
+import pytest
+
+from quotegrid.llm.quality_outliers import CONCENTRATION_STEPS, FEATURES, corpus_quality, judge_quality, robust_estimates
 
 
 def statistics(text):
@@ -52,3 +55,41 @@ def test_rejects_junk_and_keeps_plain_texts(spark):
     assert [found[i].kept for i in (2003, 2004, 2005, 2006)] == [False, True, False, True]
     assert all(r.distance is not None for r in found.values())
     assert judge_quality(frame.limit(0)).collect() == []
+
+
+def tightest_part(values):
+    """Centre and covariance of the part with the smallest determinant, by plain numpy."""
+    least, results = np.array(list(FEATURES.values())), []
+    low, middle, high = np.quantile(values, [0.25, 0.5, 0.75], axis=0, method="inverted_cdf")
+    # Consistency of the covariance of the nearest three quarters in four dimensions.
+    widen = 0.75 / (1 - np.exp(-5.385269 / 2) * (1 + 5.385269 / 2 + (5.385269 / 2) ** 2 / 2))
+    for centre in (low, middle, high):
+        spread = np.diag(np.maximum((high - low) / 1.349, least) ** 2)
+        for _ in range(CONCENTRATION_STEPS):
+            off = values - centre
+            distance = (off @ np.linalg.inv(spread) * off).sum(axis=1)
+            core = values[distance <= np.quantile(distance, 0.75, method="inverted_cdf")]
+            centre, spread = core.mean(axis=0), np.cov(core.T, bias=True) * widen + np.diag(least**2)
+        results.append((np.linalg.det(spread), centre, spread))
+    return min(results, key=lambda result: result[0])[1:], len({round(r[0], 9) for r in results})
+
+
+def test_estimates_equal_plain_numpy(spark):
+    rng = np.random.default_rng(3)
+    groups = {
+        "even": rng.normal(size=(301, 4)) @ rng.normal(size=(4, 4)),
+        "two kinds": np.concatenate([rng.normal(size=(160, 4)), rng.normal(8, 3, size=(141, 4))]),
+        None: np.concatenate([rng.normal(size=(250, 4)), rng.normal(30, 1, size=(50, 4))]),
+    }
+    rows = [(name, *map(float, row)) for name, values in groups.items() for row in values]
+    frame = spark.createDataFrame(rows, "kind string, " + ", ".join(f"{name} double" for name in FEATURES))
+    found = {r.kind: r for r in robust_estimates(frame, ["kind"]).collect()}
+    assert found.keys() == groups.keys()
+    outcomes = set()
+    for name, values in groups.items():
+        (centre, spread), different = tightest_part(values)
+        outcomes.add(different)
+        assert [found[name][f"mean_{i}"] for i in range(4)] == pytest.approx(centre, abs=1e-6)
+        root = np.array([[found[name][f"root_{i}_{j}"] if j <= i else 0 for j in range(4)] for i in range(4)])
+        assert root @ root.T == pytest.approx(spread, rel=1e-4, abs=1e-6)
+    assert max(outcomes) > 1
