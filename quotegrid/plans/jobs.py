@@ -113,7 +113,8 @@ def current_price_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_market_cap_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest date's rows ordered by cap, largest first."""
-    return hist.current_market_cap_order(_history(spark, data_dir))
+    stored = _published_by_date(hist.current_rows(_history(spark, data_dir)), work_dir(spark, "current-caps"))
+    return stored.orderBy(F.col("market_cap").desc_nulls_last())
 
 
 def rank_current_market_cap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,7 +167,8 @@ def peak_ratio_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_performing_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weighted leaderboard by name, best first."""
-    return leaderboard(_history(spark, data_dir), "name")
+    board = _published(leaderboard(_history(spark, data_dir), "name"), work_dir(spark, "leaderboard"))
+    return board.orderBy("top_performing_rank", "name")
 
 
 def leaderboard_top_n(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

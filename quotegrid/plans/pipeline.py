@@ -42,6 +42,7 @@ from quotegrid.sources.history import (
     read_history,
     replace_partitions,
 )
+from quotegrid.sources.releases import Release, read_release
 from quotegrid.sources.snapshots import (
     EmptySnapshotFolder,
     land_snapshots,
@@ -226,58 +227,42 @@ ANALYTICS_TABLES = (
 def publish_analytics(
     spark: SparkSession, history: DataFrame, analytics_root: str
 ) -> DataFrame:
-    """Write the six analytics tables and return the leaderboard.
+    """Publish the six analytics tables as one release and return the leaderboard.
 
-    The two current-date tables replace only their date's partition, so a
-    re-run on the same day does not duplicate them.  The four per-asset
-    tables are replaced.
+    The two current-date tables replace only their date's rows, so a re-run on
+    the same day does not duplicate them.  The four per-asset tables are
+    replaced.  :func:`quotegrid.sources.releases.read_release` reads them.
     """
-    publish_current(history, analytics_root)
-    return publish_per_asset(spark, history, analytics_root)
+    release = Release(spark, analytics_root)
+    add_current(release, history)
+    board = add_per_asset(spark, release, history)
+    release.finish()
+    return board
 
 
-def publish_current(history: DataFrame, analytics_root: str) -> None:
-    """Write the latest date's price ranking and cap order into their tables."""
-    root = analytics_root.rstrip("/")
-    replace_partitions(
-        current_price_ranking(history), f"{root}/current_price_ranking"
-    )
-    replace_partitions(current_rows(history), f"{root}/current_market_cap_order")
+def add_current(release: Release, history: DataFrame) -> None:
+    """Add the latest date's price ranking and cap order."""
+    release.write_dates("current_price_ranking", current_price_ranking(history))
+    release.write_dates("current_market_cap_order", current_rows(history))
 
 
-def publish_per_asset(
-    spark: SparkSession, history: DataFrame, analytics_root: str
-) -> DataFrame:
-    """Replace the four per-asset tables and return the leaderboard.
+def add_per_asset(spark: SparkSession, release: Release, history: DataFrame) -> DataFrame:
+    """Add the four per-asset tables and return the leaderboard.
 
     Metrics and their ranks are computed in one pass over the history and
     staged once; the four tables are projections of that small staged table.
     """
-    root = analytics_root.rstrip("/")
-    # Metrics and their three ranks are computed once and staged (one row
-    # per asset); the four per-asset tables are projections of it.
     staged = stage(ranked_metrics(asset_metrics(history)), work_dir(spark, "metrics"))
-    overwrite_table(
-        staged.select("name", "avg_market_cap", "avg_market_cap_rank"),
-        f"{root}/avg_market_cap_ranking",
-    )
-    overwrite_table(
-        staged.select("name", "average_price", "avg_price_rank"),
-        f"{root}/avg_price_ranking",
-    )
-    overwrite_table(
+    release.write("avg_market_cap_ranking", staged.select("name", "avg_market_cap", "avg_market_cap_rank"))
+    release.write("avg_price_ranking", staged.select("name", "average_price", "avg_price_rank"))
+    release.write(
+        "volume_ratio_ranking",
         staged.filter(F.col("vol_market_rank").isNotNull()).select(
             "name", "vol_market_ratio", "total_volume", "vol_market_rank"
         ),
-        f"{root}/volume_ratio_ranking",
-    )
-    board = leaderboard_from_ranked(staged, "name", cut_lineage=False)
-    overwrite_table(
-        board.orderBy("top_performing_rank", "name"), f"{root}/top_performing_assets"
-    )
-    return spark.read.parquet(f"{root}/top_performing_assets").orderBy(
-        "top_performing_rank", "name"
     )
+    board = leaderboard_from_ranked(staged, "name", cut_lineage=False).orderBy("top_performing_rank", "name")
+    return release.write("top_performing_assets", board).orderBy("top_performing_rank", "name")
 
 
 def run_daily_job(
@@ -322,18 +307,17 @@ def catch_up_daily_runs(
     analytics_root: str,
     min_survival: float = DEFAULT_MIN_SURVIVAL,
 ) -> tuple[DataFrame | None, dict[str, str]]:
-    """One daily run per snapshot file, in name order, all publishing to one place.
+    """One daily run per snapshot file, in name order, published as one release.
 
-    A file that fails its gate adds and publishes nothing, and the next one
-    follows.  The per-asset tables, which every run replaces, are written once
-    after the last.  ``<analytics_root>/run_report`` holds one row per file: its
+    A file that fails its gate adds nothing, and the next one follows.  The
+    per-asset tables, which every run replaces, are written once after the last.  ``<analytics_root>/run_report`` holds one row per file: its
     counts, whether it passed, and the ids left without a valid row.
 
     Returns the published current-price table (None if no run succeeded) and
     what failed, by file name.  The names, one per fetch, are the only thing
     that comes to the driver.
     """
-    root, failed = analytics_root.rstrip("/"), {}
+    root, release, failed = analytics_root.rstrip("/"), Release(spark, analytics_root), {}
     names = [r[0] for r in snapshot_files.select("file_name").distinct().orderBy("file_name").collect()]
     for name in names:
         records = parse_snapshot_bodies(snapshot_files.filter(F.col("file_name") == name))
@@ -344,12 +328,13 @@ def catch_up_daily_runs(
             failed[name] = str(exc)
         else:
             append_partitioned(outcome.valid, history_path)
-            publish_current(read_history(spark, history_path), root)
+            add_current(release, read_history(spark, history_path))
         replace_partitions(_run_report(spark, staging, name, failed.get(name)), f"{root}/run_report", "file_name")
     if len(failed) == len(names):
         return None, failed
-    publish_per_asset(spark, read_history(spark, history_path), root)
-    return spark.read.parquet(f"{root}/current_price_ranking"), failed
+    add_per_asset(spark, release, read_history(spark, history_path))
+    release.finish()
+    return read_release(spark, root).get("current_price_ranking"), failed
 
 
 def _run_report(spark: SparkSession, staging: str, name: str, error: str | None) -> DataFrame:

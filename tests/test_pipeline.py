@@ -12,6 +12,7 @@ from quotegrid.operators.validation import QualityGateError
 from quotegrid.plans import pipeline
 from quotegrid.schema import PROCESSED_COLUMNS, RECORD_COLUMNS
 from quotegrid.sources.history import append_partitioned, overwrite_partitioned, read_history
+from quotegrid.sources.releases import Release, read_release
 from quotegrid.streaming.ingest import IngestPaths, ingest_incremental, ingest_report, streamed_coverage
 from tests.rows import golden_rows, raw_frame, record
 
@@ -188,7 +189,7 @@ def test_daily_runs_on_two_days_publish_to_one_place(spark, scratch):
     ]
     stored = read_history(spark, history)
     for table in pipeline.ANALYTICS_TABLES:
-        published = spark.read.parquet(os.path.join(analytics, table))
+        published = read_release(spark, analytics)[table]
         if table.startswith("current"):
             dates = {str(r[0]): r[1] for r in published.groupBy("updated_date").count().collect()}
             # the second day was run twice, and appended twice
@@ -231,3 +232,29 @@ def test_failed_replacement_leaves_the_history(spark, scratch):
     overwrite_partitioned(before.filter("id = 'a'"), history)
     append_partitioned(before.filter("id = 'c'"), history)
     assert {r.id for r in read_history(spark, history).collect()} == {"a", "c"}
+
+
+def test_readers_see_tables_of_one_run(spark, scratch):
+    def table(**columns):
+        return spark.createDataFrame([tuple(columns.values())], list(columns)).withColumn("updated_date", F.to_date("updated_date"))
+
+    assert read_release(spark, scratch) == {}
+    for day, value in (("2024-03-01", 1), ("2024-03-02", 2), ("2024-03-02", 3)):
+        release = Release(spark, scratch)
+        release.write_dates("by_date", table(n=value, updated_date=day))
+        release.write("whole", spark.range(value))
+        release.write_dates("empty", table(n=0, updated_date=day).limit(0))
+        release.finish()
+    before = read_release(spark, scratch)
+    broken = Release(spark, scratch)  # dies before its last table
+    broken.write_dates("by_date", table(n=9, updated_date="2024-03-01"))
+    broken.write("whole", spark.range(9))
+    for tables in (before, read_release(spark, scratch)):
+        assert sorted(tables) == ["by_date", "whole"]
+        assert sorted((r.n, str(r.updated_date)) for r in tables["by_date"].collect()) == [(1, "2024-03-01"), (3, "2024-03-02")]
+        assert tables["whole"].count() == 3
+    following = Release(spark, scratch)
+    following.write("whole", spark.range(4))
+    following.finish()
+    after = read_release(spark, scratch)
+    assert after["whole"].count() == 4 and {r.n for r in after["by_date"].collect()} == {1, 3}
