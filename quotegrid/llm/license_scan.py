@@ -1,15 +1,17 @@
-"""Find license notices in texts, also reworded or cut ones.
+"""Find licenses and license notices in texts, also reworded or cut ones.
 
-Notices are cut into overlapping word n-grams whose hashes are winnowed to a
+Notices and whole licenses are cut into overlapping word n-grams whose hashes are winnowed to a
 few fingerprints and kept in an inverted index.  Fingerprints of a text that
 the index knows propose a notice and where it would begin.  A banded alignment
-of the notice's words with the text's then tells how much of it is there.
+of the notice's words with the text's then tells how much of it is there.  The
+work grows in step with a text's length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -127,6 +129,12 @@ NOTICES = {
     "proprietary": ["All rights reserved"],
 }
 
+# Whole licenses, one file each, named as the license.
+LICENSE_FOLDER = Path(__file__).parent / "licenses"
+
+# "All rights reserved" this few words before a license belongs to its copyright line.
+COPYRIGHT_LINE = 12
+
 # Words that tell licenses, variants and versions apart.  A text has to have
 # the same ones as a notice; versions count only if the notice names one.
 NAMES = "apache mit bsd isc mozilla lesser library affero nc sa nd noncommercial sharealike noderivatives noderivs"
@@ -139,6 +147,16 @@ WINDOW = 3
 BAND = 6
 LEAST_COVERAGE = 0.8
 
+# From this many words on, a notice is told from others by its title, may shift by
+# a share of its length, and needs a share of its words among a text's fingerprints.
+LONG, TITLE, LONG_BAND, LONG_HITS = 400, 10, 0.02, 0.05
+
+# Bits for a place within a notice; an alignment packs three such numbers into one.
+FIELD = 20
+
+# Bounds the memory that alignments take in a text with many notices.
+WORDS_AT_ONCE = 1_000_000
+
 _WORD_BYTE = np.zeros(256, bool)
 _WORD_BYTE[[*range(0x80, 256), *(b for b in range(128) if chr(b).isalnum())]] = True
 _FOLDED = mix(np.arange(1, 257, dtype=np.uint64))
@@ -150,13 +168,6 @@ class Notice(NamedTuple):
     words: np.ndarray
 
 
-class Match(NamedTuple):
-    license: str
-    start: int
-    end: int
-    coverage: float
-
-
 def plain_words(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes and byte ranges of runs of letters and digits, A-Z lower-cased."""
     inside = _WORD_BYTE[data]
@@ -193,83 +204,113 @@ def _hashes(text: str) -> np.ndarray:
     return plain_words(np.frombuffer(text.encode(), np.uint8), np.zeros(1, np.int64))[0]
 
 
+def whole_licenses(folder: Path = LICENSE_FOLDER) -> dict[str, list[str]]:
+    return {file.stem: [file.read_text(encoding="utf-8")] for file in sorted(folder.glob("*.txt"))}
+
+
 class Index:
-    """Notices and where each of their fingerprints occurs."""
+    """Notices and where each of their fingerprints occurs, in order of fingerprints."""
 
-    def __init__(self, notices: dict[str, list[str]]):
-        self.notices = []
+    def __init__(self, *notices: dict[str, list[str]]):
         self.names, self.versions = _hashes(NAMES), _hashes(VERSIONS)
-        found = []
-        for license_, texts in notices.items():
-            for text in texts:
-                words = _hashes(text)
-                hashes = grams(words)
-                found += [(int(hashes[at]), len(self.notices), at) for at in winnow(hashes).tolist()]
-                self.notices.append(Notice(license_, words))
-        self.places: dict[int, list[tuple[int, int]]] = {}
-        for gram, notice, at in found:
-            self.places.setdefault(gram, []).append((notice, at))
-        self.grams = np.sort(np.array(list(self.places), np.uint64))
+        self.notices = [Notice(name, _hashes(text)) for group in notices for name, texts in group.items() for text in texts]
+        hashes = [grams(notice.words) for notice in self.notices]
+        places = [winnow(own) for own in hashes]
+        found = np.concatenate([own[at] for own, at in zip(hashes, places, strict=True)])
+        order = np.argsort(found, kind="stable")
+        self.grams, self.places = found[order], np.concatenate(places)[order]
+        self.owners = np.repeat(np.arange(len(places)), [len(at) for at in places])[order]
+        sizes = np.array([len(notice.words) for notice in self.notices])
+        # Beginnings this close count as one.
+        self.steps = np.array([band_of(notice.words) // 2 + 1 for notice in self.notices])
+        self.least_hits = np.where(sizes < LONG, 1, LONG_HITS * sizes)
 
     def same_terms(self, notice: np.ndarray, words: np.ndarray) -> bool:
         """Whether ``words`` name the same license, variant and version as ``notice``."""
+        if len(notice) >= LONG:
+            notice, words = notice[:TITLE], words[:TITLE]
         telling = self.names
         if np.isin(notice, self.versions).any():
             telling = np.concatenate([self.names, self.versions])
         return np.array_equal(notice[np.isin(notice, telling)], words[np.isin(words, telling)])
 
-    def candidates(self, words: np.ndarray) -> set[tuple[int, int]]:
-        """Notices and the words they may begin at; close beginnings count as one."""
+    def candidates(self, words: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        """Notices and words they may begin at, as many as are aligned at once."""
         hashes = grams(words)
-        near = np.minimum(np.searchsorted(self.grams, hashes), len(self.grams) - 1)
-        known = np.flatnonzero(self.grams[near] == hashes)
-        found: dict[int, list[int]] = {}
-        for at in known.tolist():
-            for notice, place in self.places[int(hashes[at])]:
-                starts = found.setdefault(notice, [])
-                if all(abs(at - place - start) > band_of(self.notices[notice].words) // 2 for start in starts[-8:]):
-                    starts.append(at - place)
-        return {(notice, start) for notice, starts in found.items() for start in starts}
+        low = np.searchsorted(self.grams, hashes)
+        known = np.flatnonzero(self.grams[np.minimum(low, len(self.grams) - 1)] == hashes)
+        if not len(known):
+            return []
+        low, high = low[known], np.searchsorted(self.grams, hashes[known], "right")
+        times = high - low
+        entries = np.arange(times.sum()) + np.repeat(low - np.cumsum(times) + times, times)
+        owners, starts = self.owners[entries], np.repeat(known, times) - self.places[entries]
+        spans = np.stack([owners, starts // self.steps[owners]])
+        (owners, _), first, hits = np.unique(spans, axis=1, return_index=True, return_counts=True)
+        enough = hits >= self.least_hits[owners]
+        owners, starts = owners[enough], starts[first[enough]]
+        found = []
+        for owner in np.unique(owners).tolist():
+            own = starts[owners == owner]
+            at_once = 1 + WORDS_AT_ONCE // len(self.notices[owner].words)
+            found += [(owner, own[at : at + at_once]) for at in range(0, len(own), at_once)]
+        return found
 
 
 def band_of(notice: np.ndarray) -> int:
     """Short notices have a narrower band, so that one beside another is told apart."""
-    return min(BAND, len(notice) // 3)
+    return max(min(BAND, len(notice) // 3), int(LONG_BAND * len(notice)))
 
 
-def align(notice: np.ndarray, words: np.ndarray, start: int) -> tuple[int, int, int]:
-    """Most words of ``notice`` found in order near ``start``, and their first and last place.
+def align(notice: np.ndarray, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Per start, most words of ``notice`` found in order near it, and their first and last place.
 
-    Only paths within the notice's band around the diagonal count.
+    Only paths within the notice's band around the diagonal count.  All starts
+    advance together, a word of the notice at a time.
     """
-    band = band_of(notice)
-    best = {offset: (0, -1, -1) for offset in range(-band, band + 1)}
-    for n, word in enumerate(notice.tolist()):
-        row: dict[int, tuple[int, int, int]] = {}
-        for offset in range(-band, band + 1):
-            at = start + n + offset
-            ways = [best[offset], best.get(offset + 1, (0, -1, -1)), row.get(offset - 1, (0, -1, -1))]
-            if 0 <= at < len(words) and words[at] == word:
-                matched, first, _ = best[offset]
-                ways.append((matched + 1, first if matched else at, at))
-            row[offset] = max(ways, key=lambda way: (way[0], way[1] - way[2]))
-        best = row
-    return max(best.values(), key=lambda way: (way[0], way[1] - way[2]))
+    width = 2 * band_of(notice) + 1
+    places = starts[:, None] - width // 2 + np.arange(len(notice) + width - 1)
+    near = words[np.clip(places, 0, len(words) - 1)]
+    inside = (places >= 0) & (places < len(words))
+    # Most matches win, then the latest first and the earliest last one.  A single
+    # number holds all three, so that the greatest is the best.
+    one, field = 1 << 2 * FIELD, (1 << FIELD) - 1
+    best = np.zeros((len(starts), width), np.int64)
+    for n, word in enumerate(notice):
+        at = np.arange(n, n + width)
+        longer = np.where(best == 0, at << FIELD, best & ~field) + one + field - at
+        equal = (near[:, n : n + width] == word) & inside[:, n : n + width]
+        row = np.where(equal, longer, best)
+        row[:, :-1] = np.maximum(row[:, :-1], best[:, 1:])
+        best = np.maximum.accumulate(row, axis=1)
+    best = best.max(axis=1)
+    begin = starts - width // 2
+    return np.stack([best >> 2 * FIELD, begin + (best >> FIELD & field), begin + field - (best & field)], axis=1)
 
 
 def scan_words(words: np.ndarray, index: Index) -> list[tuple[str, int, int, float]]:
     """Best matches that don't overlap: license, first and last word, coverage."""
-    found = []
-    for number, start in sorted(index.candidates(words)):
+    found = set()
+    for number, starts in index.candidates(words):
         license_, notice = index.notices[number]
-        matched, first, last = align(notice, words, start)
-        if matched >= LEAST_COVERAGE * len(notice) and index.same_terms(notice, words[first : last + 1]):
-            found.append((matched, license_, first, last, matched / len(notice)))
-    kept: list[tuple[str, int, int, float]] = []
-    for _, license_, first, last, coverage in sorted(found, key=lambda m: (-m[4] * m[0], m[2], m[1])):
-        if all(last < k[1] or k[2] < first for k in kept):
+        for matched, first, last in np.unique(align(notice, words, starts), axis=0).tolist():
+            if matched >= LEAST_COVERAGE * len(notice) and index.same_terms(notice, words[first : last + 1]):
+                if len(notice) >= LONG:
+                    # Common words around a license that lacks its end aren't part of it.
+                    whole = np.flatnonzero(np.isin(grams(words[first : last + 1]), grams(notice)))
+                    first, last = first + int(whole[0]), first + int(whole[-1]) + GRAM - 1
+                found.add((-matched * matched / len(notice), first, license_, last, matched / len(notice)))
+    kept, free = [], np.ones(len(words) if found else 0, bool)
+    for _, first, license_, last, coverage in sorted(found):
+        if free[first : last + 1].all():
+            free[first : last + 1] = False
             kept.append((license_, first, last, coverage))
-    return sorted(kept, key=lambda m: m[1])
+    kept.sort(key=lambda match: match[1])
+    return [
+        match
+        for match, (following, begin, *_) in zip(kept, [*kept[1:], ("proprietary", 0)])
+        if match[0] != "proprietary" or following == "proprietary" or begin - match[2] > COPYRIGHT_LINE
+    ]
 
 
 def _scan(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.RecordBatch]:
@@ -283,15 +324,14 @@ def _scan(batches: Iterator[pa.RecordBatch], index: Index) -> Iterator[pa.Record
             data, edges = texts.data[base : texts.offsets[last]], texts.offsets[first : last + 1] - base
             words, starts, ends = plain_words(data, edges)
             bounds = np.searchsorted(starts, edges)
+            # Code points before each byte.
+            points = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
             for row in range(last - first):
                 low, high = bounds[row], bounds[row + 1]
                 own = []
                 for license_, begin, end, coverage in scan_words(words[low:high], index) if high - low >= GRAM else ():
-                    head = bytes(data[edges[row] : starts[low + begin]]).decode()
-                    body = bytes(data[starts[low + begin] : ends[low + end]]).decode()
-                    own.append({
-                        "license": license_, "start": len(head), "end": len(head) + len(body), "coverage": coverage,
-                    })
+                    span = points[[starts[low + begin], ends[low + end]]] - points[edges[row]]
+                    own.append({"license": license_, "start": span[0], "end": span[1], "coverage": coverage})
                 matches.append(own)
         yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(matches, kind)], [*batch.schema.names[:-1], "licenses"])
 
@@ -301,15 +341,18 @@ def find_licenses(
 ) -> DataFrame:
     """``keep`` plus ``licenses``: license, start, end (code points) and coverage of each notice found.
 
-    Notices have at least three words.  Every n-gram of a text is looked up, so
-    a notice is found wherever one of its fingerprints is left whole.  Matches
-    of one text don't overlap; the one that covers most is kept.  A null text
-    has none, and repeated rows get the same answer.
+    Without ``notices`` of your own, these are ``NOTICES`` and the whole licenses
+    in ``LICENSE_FOLDER``.  Notices have at least three words.  Every n-gram of a
+    text is looked up, so a notice is found wherever one of its fingerprints is
+    left whole; a whole license needs a twentieth of its words.  Matches of one
+    text don't overlap; the one that covers most is kept.  A null text has none,
+    and repeated rows get the same answer.
     """
+    index = Index(notices) if notices else Index(NOTICES, whole_licenses())
     rows = docs.select(*keep, F.col(text_col).alias("_text"))
     found = T.StructType.fromDDL("licenses array<struct<license:string,start:int,end:int,coverage:double>>")
     schema = T.StructType([*rows.schema[:-1].fields, *found.fields])
-    return map_texts(rows, partial(_scan, index=Index(notices or NOTICES)), schema)
+    return map_texts(rows, partial(_scan, index=index), schema)
 
 
 def corpus_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 import os
 import random
 
-from quotegrid.llm.license_scan import NOTICES, find_licenses
+import numpy as np
+
+from quotegrid.llm.license_scan import NOTICES, align, band_of, find_licenses, whole_licenses
 
 PLAIN = {
     "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0",
@@ -64,3 +66,49 @@ def test_versions_variants_and_whole_texts(spark):
     for r in find_licenses(rows, ["text"]).collect():
         assert [m.license for m in r.licenses] == texts[r.text], r.text
         assert all(m.start == 0 and m.end >= len(r.text) - 1 and m.coverage == 1 for m in r.licenses)
+
+
+def test_whole_licenses_are_found_as_themselves(spark):
+    rng, rows = random.Random(5), []
+    for name, (text,) in whole_licenses().items():
+        words = text.split()
+        cut = words[: len(words) * 9 // 10]  # as if without its appendix
+        changed = [w if rng.random() > 0.02 else "changed" for w in words[12:]]
+        rows += [(name, "é " * 50 + text + " after"), (name, " ".join(cut) + " and more words" * 300)]
+        rows.append((name, " ".join(words[:12] + changed)))
+    # made up for the test: a variant under a name of its own
+    other = whole_licenses()["GPL-3.0"][0].replace("GNU GENERAL", "GNU AFFERO GENERAL", 1)
+    found = find_licenses(spark.createDataFrame([*rows, ("other", other)], "name string, text string"), ["name", "text"]).collect()
+    assert len(found) == 3 * 14 + 1
+    for r in found:
+        if r.name == "other":
+            assert "GPL-3.0" not in [m.license for m in r.licenses if m.end - m.start > 1000]
+            continue
+        assert [m.license for m in r.licenses] == [r.name], r.text[:80]
+        (match,) = r.licenses
+        assert match.coverage > 0.85 and r.text[match.start : match.end].count("é") == 0
+        assert "more words and more" not in r.text[match.start : match.end]
+
+
+def test_many_notices_and_copyright_lines(spark):
+    text = "Copyright of somebody. All rights reserved. " + NOTICES["BSD-2-Clause"][0] + " "
+    ((licenses,),) = find_licenses(spark.createDataFrame([(text * 300 + "All rights reserved",)], "text string"), []).collect()
+    names = [m.license for m in licenses]
+    assert names.count("BSD-2-Clause") == 300 and names[-1] == "proprietary" and len(names) == 301
+
+
+def test_alignment_finds_the_longest_common_words():
+    rng = np.random.default_rng(6)
+    for _ in range(60):
+        notice, words = (rng.integers(1, 5, size).astype(np.uint64) for size in rng.integers(3, 30, 2))
+        starts = rng.integers(-5, len(words), 4)
+        for start, (matched, first, last) in zip(starts, align(notice, words, starts), strict=True):
+            best = {}
+            for n in range(len(notice) - 1, -1, -1):
+                for at in range(start + n + band_of(notice), start + n - band_of(notice) - 1, -1):
+                    equal = 0 <= at < len(words) and notice[n] == words[at]
+                    after = best.get((n + 1, at + 1), 0)
+                    best[n, at] = max(after + equal, best.get((n + 1, at), 0), best.get((n, at + 1), 0))
+            assert matched == max(v for (n, _), v in best.items() if n == 0)
+            if matched:
+                assert notice[notice == words[first]].size and notice[notice == words[last]].size and last - first + 1 >= matched
