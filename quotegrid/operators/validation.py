@@ -29,6 +29,8 @@ VOLUME_FLAG = "volume_not_below_cap"
 FLAG_COLUMNS = list(RULE_FLAGS.values()) + [VOLUME_FLAG]
 VALID = "__valid"
 
+GATE_ERROR = "not enough valid observations to publish: %s of %s survived validation (more than %s required)"
+
 
 class QualityGateError(RuntimeError):
     """Raised when too few observations survive validation to publish."""
@@ -99,10 +101,12 @@ def gate_passes(rows_after: Column, rows_before: Column, min_survival: float) ->
 
 
 def validation_report(
-    flagged: DataFrame, min_survival: float = DEFAULT_MIN_SURVIVAL
+    flagged: DataFrame, min_survival: float = DEFAULT_MIN_SURVIVAL, by: Sequence[str] = ()
 ) -> DataFrame:
     """One row: counts before and after validation and the gate outcome.
 
+    With ``by`` there is one such row for each value of these columns.
+
     ``unparsed_timestamps`` counts observations whose ``last_updated`` text is
     present but unparsable; such observations have a NULL written date, and
     the flag column from :func:`dedup_observations` says whether text was
@@ -113,12 +117,13 @@ def validation_report(
         unparsed = unparsed & F.coalesce(F.col(TEXT_PRESENT), F.lit(False))
     else:
         unparsed = F.lit(False)
-    report = flagged.agg(
+    report = flagged.groupBy(*by).agg(
         F.count(F.lit(1)).alias("rows_before"),
         F.count_if(F.col(VALID)).alias("rows_after"),
         F.count_if(unparsed).alias("unparsed_timestamps"),
     )
     return report.select(
+        *by,
         "rows_before",
         "rows_after",
         (F.col("rows_before") - F.col("rows_after")).alias("rows_rejected"),
@@ -129,14 +134,16 @@ def validation_report(
     )
 
 
-def rejected_ids(flagged: DataFrame) -> DataFrame:
+def rejected_ids(flagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Distinct ids (NULL is one id) none of whose observations is valid.
 
+    With ``by`` this is decided apart for each value of these columns.
+
     One aggregate per id: ``max`` of the valid flag.  Map-side partial
     aggregation keeps a hot id to one row per map task.
     """
-    per_id = flagged.groupBy("id").agg(F.max(F.col(VALID)).alias("__any_valid"))
-    return per_id.filter(~F.col("__any_valid")).select("id")
+    per_id = flagged.groupBy(*by, "id").agg(F.max(F.col(VALID)).alias("__any_valid"))
+    return per_id.filter(~F.col("__any_valid")).select(*by, "id")
 
 
 def check_gate(report_row, min_survival: float = DEFAULT_MIN_SURVIVAL) -> None:
@@ -144,8 +151,4 @@ def check_gate(report_row, min_survival: float = DEFAULT_MIN_SURVIVAL) -> None:
     if report_row is None or not report_row["passed"]:
         before = None if report_row is None else report_row["rows_before"]
         after = None if report_row is None else report_row["rows_after"]
-        raise QualityGateError(
-            "not enough valid observations to publish: "
-            f"{after} of {before} survived validation "
-            f"(more than {min_survival:.0%} required)"
-        )
+        raise QualityGateError(GATE_ERROR % (after, before, f"{min_survival:.0%}"))

@@ -13,10 +13,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotegrid.operators.history import current_price_ranking, current_rows
+from quotegrid.operators.history import current_price_ranking, current_rows, daily_rankings
 from quotegrid.operators.joins import null_safe_join
 from quotegrid.operators.metrics import (
     asset_metrics,
@@ -26,6 +26,7 @@ from quotegrid.operators.metrics import (
 from quotegrid.operators.observations import dedup_observations
 from quotegrid.operators.validation import (
     DEFAULT_MIN_SURVIVAL,
+    GATE_ERROR,
     QualityGateError,
     VALID,
     check_gate,
@@ -34,7 +35,7 @@ from quotegrid.operators.validation import (
     validation_report,
     with_rule_flags,
 )
-from quotegrid.schema import PARTITION_COLUMN, PROCESSED_COLUMNS
+from quotegrid.schema import CURRENT_COLUMNS, PARTITION_COLUMN, PROCESSED_COLUMNS, SNAPSHOT_FILE
 from quotegrid.sources.history import (
     append_partitioned,
     overwrite_partitioned,
@@ -309,41 +310,76 @@ def catch_up_daily_runs(
 ) -> tuple[DataFrame | None, dict[str, str]]:
     """One daily run per snapshot file, in name order, published as one release.
 
-    A file that fails its gate adds nothing, and the next one follows.  The
-    per-asset tables, which every run replaces, are written once after the last.  ``<analytics_root>/run_report`` holds one row per file: its
-    counts, whether it passed, and the ids left without a valid row.
+    Every file is deduplicated and gated on its own.  A file that fails its gate
+    adds nothing.  All files go through each step together, so a long backlog
+    takes no more steps than a short one; what the runs would have left behind
+    one after the other follows from the order of the names.
+    ``<analytics_root>/run_report`` holds one row per file: its counts, whether it
+    passed, and the ids left without a valid row.
 
     Returns the published current-price table (None if no run succeeded) and
-    what failed, by file name.  The names, one per fetch, are the only thing
+    what failed, by file name.  The names of failed files are the only thing
     that comes to the driver.
     """
-    root, release, failed = analytics_root.rstrip("/"), Release(spark, analytics_root), {}
-    names = [r[0] for r in snapshot_files.select("file_name").distinct().orderBy("file_name").collect()]
-    for name in names:
-        records = parse_snapshot_bodies(snapshot_files.filter(F.col("file_name") == name))
-        staging = work_dir(spark, "catch-up-staging")
-        try:
-            outcome = validate_and_stage(records, staging, min_survival)
-        except QualityGateError as exc:
-            failed[name] = str(exc)
-        else:
-            append_partitioned(outcome.valid, history_path)
-            add_current(release, read_history(spark, history_path))
-        replace_partitions(_run_report(spark, staging, name, failed.get(name)), f"{root}/run_report", "file_name")
-    if len(failed) == len(names):
+    root, release = analytics_root.rstrip("/"), Release(spark, analytics_root)
+    valid, report = _validate_each_file(snapshot_files, work_dir(spark, "catch-up-staging"), min_survival)
+    replace_partitions(report, f"{root}/run_report", "file_name")
+    failed = {r["file_name"]: r["error"] for r in report.filter("not passed").orderBy("file_name").collect()}
+    first_run = report.filter("passed").agg(F.min("file_name")).first()[0]
+    if first_run is None:
         return None, failed
+    added = valid.join(report.filter("passed").select("file_name"), "file_name", "left_semi")
+    current = _current_after_runs(read_history(spark, history_path), added, first_run)
+    current = stage(current, work_dir(spark, "catch-up-current"))
+    release.write_dates("current_price_ranking", daily_rankings(current, "current_price", "current_price_rank"))
+    release.write_dates("current_market_cap_order", current)
+    append_partitioned(added.select(*PROCESSED_COLUMNS), history_path)
     add_per_asset(spark, release, read_history(spark, history_path))
     release.finish()
     return read_release(spark, root).get("current_price_ranking"), failed
 
 
-def _run_report(spark: SparkSession, staging: str, name: str, error: str | None) -> DataFrame:
-    """The staged quality report of one file, with the ids it lost."""
-    lost = spark.read.parquet(f"{staging}_rejected_ids").agg(F.sort_array(F.collect_list("id")).alias("rejected_ids"))
-    report = spark.read.parquet(f"{staging}_report").select("rows_before", "rows_after")
-    outcome = [F.lit(error is None).alias("passed"), F.lit(error).cast("string").alias("error"), F.lit(name).alias("file_name")]
-    # Both have one row.
-    return report.join(lost).select("*", *outcome)
+def _validate_each_file(snapshot_files: DataFrame, staging: str, min_survival: float) -> tuple[DataFrame, DataFrame]:
+    """Valid rows with their ``file_name``, and a report with one row per file; both staged."""
+    by = [SNAPSHOT_FILE]
+    records = parse_snapshot_bodies(snapshot_files.filter("file_name is not null"), source_col=SNAPSHOT_FILE)
+    staged = stage(with_rule_flags(dedup_observations(records, per_file=True, keep_text_flag=True)), staging)
+    lost = rejected_ids(staged, by).groupBy(*by).agg(F.sort_array(F.collect_list("id")).alias("rejected_ids"))
+    counts = validation_report(staged, min_survival, by).join(lost, by, "left").withColumnRenamed(SNAPSHOT_FILE, "file_name")
+    # A file without a record has no counts yet.
+    report = snapshot_files.select("file_name").distinct().join(counts, "file_name", "left")
+    report = report.fillna(0, ["rows_before", "rows_after"]).fillna(False, ["passed"])
+    error = F.format_string(GATE_ERROR, "rows_after", "rows_before", F.lit(f"{min_survival:.0%}"))
+    report = report.select(
+        "rows_before",
+        "rows_after",
+        F.coalesce("rejected_ids", F.array().cast("array<string>")).alias("rejected_ids"),
+        "passed",
+        F.when(~F.col("passed"), error).alias("error"),
+        "file_name",
+    )
+    valid = staged.filter(F.col(VALID)).select(F.col(SNAPSHOT_FILE).alias("file_name"), *PROCESSED_COLUMNS)
+    return valid, stage(report, f"{staging}_report")
+
+
+def _current_after_runs(stored: DataFrame, added: DataFrame, first_run: str) -> DataFrame:
+    """Rows of every date that was the latest after some run, as its last such run saw them.
+
+    ``added`` has the rows of successful runs with their ``file_name``, the
+    smallest being ``first_run``.  A date is the latest from the run that brings
+    it until a run brings a later one; rows that come for it afterwards are left
+    out.
+    """
+    columns = [*CURRENT_COLUMNS, "file_name"]
+    # Stored rows come before every run.
+    rows = stored.withColumn("file_name", F.lit("")).select(columns).union(added.select(columns))
+    dates = rows.filter(F.col(PARTITION_COLUMN).isNotNull()).groupBy(PARTITION_COLUMN).agg(F.min("file_name").alias("since"))
+    # One row per date, so this window stays small.
+    later = Window.orderBy(F.desc(PARTITION_COLUMN)).rowsBetween(Window.unboundedPreceding, -1)
+    dates = dates.withColumn("until", F.min("since").over(later))
+    dates = dates.filter(F.col("until").isNull() | (F.greatest("since", F.lit(first_run)) < F.col("until")))
+    seen = rows.join(dates.select(PARTITION_COLUMN, "until"), PARTITION_COLUMN)
+    return seen.filter("until is null or file_name < until").select(*CURRENT_COLUMNS)
 
 
 def quarantine_rejected(spark: SparkSession, records: DataFrame, history_path: str) -> DataFrame:

@@ -221,6 +221,29 @@ def test_catching_up_skips_failing_files(spark, scratch):
     assert report[names[0]].rows_after == 1 and report[names[2]].error == failed[names[2]]
 
 
+def test_a_longer_backlog_takes_no_more_jobs(spark, scratch):
+    def catch_up(runs):
+        folder = os.path.join(scratch, str(len(runs)))
+        history, files = _history(spark, folder), []
+        for number, days in enumerate(runs, 1):
+            rows = [dict(golden_rows()[0], id=f"run{number}", name=f"run{number}", last_updated=f"2024-{day}T00:00:00Z") for day in days]
+            files.append((f"crypto_market_data_raw_2024-05-{number:02d}_00-00-00.json", _body(rows)))
+        spark.sparkContext.setJobGroup(folder, "")
+        published, failed = pipeline.catch_up_daily_runs(spark, _files(spark, files), history, os.path.join(folder, "analytics"))
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(folder))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        assert not failed
+        return jobs, sorted((str(r.updated_date)[5:], r.name) for r in published.collect() if r.name.startswith("run"))
+
+    short, found = catch_up([["04-01"], ["04-02"]])
+    assert found == [("04-01", "run1"), ("04-02", "run2")]
+    # Run 1 brings nothing new.  Run 4 comes too late for 04-01, run 5 skips a day that run 6 brings.
+    runs = [["03-01"], ["04-01"], ["04-01"], ["04-01", "04-02"], ["04-04"], ["04-03", "04-04"]]
+    long, found = catch_up(runs)
+    assert found == [("04-01", "run2"), ("04-01", "run3"), ("04-02", "run4"), ("04-04", "run5"), ("04-04", "run6")]
+    assert long < 1.5 * short
+
+
 def test_failed_replacement_leaves_the_history(spark, scratch):
     history = _history(spark, scratch)
     before = read_history(spark, history)
