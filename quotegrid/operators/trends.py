@@ -14,6 +14,7 @@ from quotegrid.functions.timestamps import parse_timestamp
 from quotegrid.schema import PARTITION_COLUMN, SERIES_COLUMN
 
 HOUR_SECONDS = 3600
+DAY_HOURS = 24
 INDEX_START = 100.0
 
 
@@ -24,20 +25,33 @@ def hourly_prices(raw: DataFrame) -> DataFrame:
     earlier one to the hour before.  Where records overlap, the newest one
     decides (the greatest price if several are equally new); ``low_price`` and
     ``high_price`` span all of them, and ``sources`` counts their update times.
+
+    Series are shuffled in pieces of a day, which take far less room than a row
+    for every price.
     """
     series = raw.select("id", parse_timestamp("last_updated").alias("at"), F.col(f"{SERIES_COLUMN}.price").alias("prices"))
-    series = series.filter("id is not null and at is not null")
-    prices = series.select("id", "at", F.size("prices").alias("length"), F.posexplode("prices").alias("place", "price"))
+    series = series.filter("id is not null and at is not null and size(prices) > 0")
+    last = F.floor(F.unix_seconds("at") / HOUR_SECONDS)
+    series = series.withColumn("first", last - F.size("prices") + 1)
+    days = F.sequence(F.floor(F.col("first") / DAY_HOURS), F.floor(last / DAY_HOURS))
+    # Places in the series where the day begins, or the series itself, and where the next day does.
+    start = F.greatest(F.col("day") * DAY_HOURS - F.col("first"), F.lit(0)).cast("int")
+    end = F.least((F.col("day") + 1) * DAY_HOURS - F.col("first"), F.size("prices")).cast("int")
+    pieces = series.select("*", F.explode(days).alias("day")).select(
+        "id", "day", "at", (F.col("first") + start).alias("start"), F.slice("prices", start + 1, end - start).alias("prices")
+    )
+    prices = pieces.repartition("id", "day").select("id", "day", "at", "start", F.posexplode("prices").alias("place", "price"))
     prices = prices.filter(F.col("price").isNotNull() & ~F.isnan("price"))
-    hour = F.floor(F.unix_seconds("at") / HOUR_SECONDS) - (F.col("length") - 1 - F.col("place"))
-    per_time = prices.groupBy("id", hour.alias("hour"), "at").agg(F.min("price").alias("low"), F.max("price").alias("high"))
-    per_hour = per_time.groupBy("id", "hour").agg(
+    # With the day among the keys, neither aggregate shuffles again.
+    per_time = prices.groupBy("id", "day", (F.col("start") + F.col("place")).alias("hour"), "at")
+    per_time = per_time.agg(F.min("price").alias("low"), F.max("price").alias("high"))
+    per_hour = per_time.groupBy("id", "day", "hour").agg(
         F.max_by("high", "at").alias("price"),
         F.min("low").alias("low_price"),
         F.max("high").alias("high_price"),
         F.count("*").alias("sources"),
     )
-    return per_hour.withColumn("hour", F.timestamp_seconds(F.col("hour") * HOUR_SECONDS))
+    return per_hour.drop("day").withColumn("hour", F.timestamp_seconds(F.col("hour") * HOUR_SECONDS))
 
 
 def daily_values(history: DataFrame, column: str) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from quotegrid.operators.trends import asset_periods, asset_risk, hourly_prices, market_index
-from tests.rows import raw_frame, record
+from tests.rows import golden_rows, raw_frame, record
 
 
 def at(day, hour=0, minute=0):
@@ -72,3 +72,10 @@ def test_new_coins_do_not_move_the_index(history):
 def test_risk_of_closes(history):
     found = {r.id: tuple(r)[1:] for r in asset_risk(history).collect()}
     assert found == {"a": (3, 0.5, pytest.approx(2.5 / 2**0.5), 0.5), "b": (1, 0.0, None, 0.0)}
+
+
+def test_hourly_prices_are_taken_apart_after_the_shuffle(spark):
+    plan = hourly_prices(raw_frame(spark, golden_rows()))._jdf.queryExecution().executedPlan().toString()
+    # Plans are printed from the last step to the first.
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert plan.index("posexplode") < plan.index("Exchange hashpartitioning")
