@@ -15,12 +15,20 @@ class Storage:
     """The file system that holds ``root``, as Spark's settings define it."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._gateway, self._jvm = spark.sparkContext._gateway, spark.sparkContext._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def find(self, pattern: str) -> list[str]:
         """Paths that match a glob pattern, in order."""
-        return sorted(status.getPath().toString() for status in self._files.globStatus(self._path(pattern)) or [])
+        found = self._files.globStatus(self._path(pattern))
+        if not found:
+            return []
+        # All paths come as one text, however many there are.  A path can't hold a NUL.
+        hadoop, count = self._jvm.org.apache.hadoop, len(found)
+        paths = self._gateway.new_array(self._jvm.java.lang.Object, count)
+        self._jvm.java.lang.System.arraycopy(hadoop.fs.FileUtil.stat2Paths(found), 0, paths, 0, count)
+        return sorted(hadoop.util.StringUtils.join("\0", self._jvm.java.util.Arrays.asList(paths)).split("\0"))
 
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
