@@ -30,6 +30,15 @@ class Storage:
         self._jvm.java.lang.System.arraycopy(hadoop.fs.FileUtil.stat2Paths(found), 0, paths, 0, count)
         return sorted(hadoop.util.StringUtils.join("\0", self._jvm.java.util.Arrays.asList(paths)).split("\0"))
 
+    def mounted(self, path: str) -> str | None:
+        """``path`` as Python opens it, if the storage is a mounted folder."""
+        if self._files.getUri().getScheme() != "file":
+            return None
+        return self._files.makeQualified(self._path(path)).toUri().getPath()
+
+    def create_folder(self, path: str) -> None:
+        self._files.mkdirs(self._path(path))
+
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
