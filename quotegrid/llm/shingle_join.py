@@ -41,6 +41,9 @@ CHANCE_PER_WORD = 0.1
 BLOCK_SETS = 256
 STRIP = 4096
 
+# Groups of more sets than this are thinned out before any late comparison.
+CROWD = 64
+
 # Sketches count shingles in this many buckets, up to 255 in each.
 BUCKETS = 256
 
@@ -260,6 +263,18 @@ def _verify(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iter
         )
 
 
+def _list_shingles(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """``(set_key, component, shingle)`` for every shingle of every set."""
+    for batch in batches:
+        texts = text_bytes(batch.column("text"))
+        for first, last in slices(texts):
+            sets = list(shingle_sets(texts, first, last, width))
+            owner = pa.array(np.repeat(np.arange(first, last), [len(s) for s in sets]))
+            columns = [batch.column("set_key").take(owner), batch.column("component").take(owner)]
+            columns.append(pa.array(np.concatenate(sets).view(np.int64)))
+            yield pa.RecordBatch.from_arrays(columns, ["set_key", "component", "shingle"])
+
+
 def _links_in_block(table: pa.Table, width: int, percent: int) -> pa.Table:
     """Links between different components within one block of candidates.
 
@@ -315,6 +330,90 @@ def _texts_of_sets(rows: DataFrame, described: DataFrame, wanted: DataFrame) ->
     return found.groupBy("set_key").agg(F.first("text").alias("text")).checkpoint()
 
 
+def _links_to_hubs(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs ``(hub, set_key)`` whose sets link."""
+    hub_texts = texts.select(F.col("set_key").alias("hub"), F.col("text").alias("hub_text"))
+    compared = (
+        pairs.join(texts, "set_key")
+        .join(hub_texts, "hub")
+        .mapInArrow(lambda batches: _verify(batches, width, percent), "hub long, set_key long, linked boolean")
+        .checkpoint()
+    )
+    return compared.filter("linked").select("hub", "set_key")
+
+
+def _open_groups(around: DataFrame) -> DataFrame:
+    """Hubs whose sets lie in several components: their largest one, its sets and all sets."""
+    sizes = around.groupBy("hub", "component").count().groupBy("hub")
+    groups = sizes.agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("members"))
+    groups = groups.filter(F.col("members") > F.col("main.count"))
+    return groups.select("hub", F.col("main.component").alias("main"), F.col("main.count").alias("linked"), "members")
+
+
+def _thin_out(crowds: DataFrame, texts: DataFrame, width: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Leave out the sets of large groups that can't link with another component.
+
+    Takes ``(hub, set_key, component, n_shingles)`` and returns the sets that
+    are left, and links that were found on the way.  The work grows with the
+    groups' sets and shingles, not with their pairs.
+
+    A set shares with a set elsewhere at most the shingles that occur in other
+    components.  That bounds how large a partner may be; a group without one so
+    small has no link for the set.  Before that, each group is compared with
+    its most typical set, whose shingles occur in the most sets: the text that
+    many near copies were made from links with copies that differ too much from
+    each other.
+    """
+    sets = crowds.select("set_key", "component").distinct()
+    shingles = map_texts(
+        texts.join(sets, "set_key"),
+        lambda batches: _list_shingles(batches, width),
+        "set_key long, component long, shingle long",
+    )
+    same = Window.partitionBy("shingle")
+    elsewhere = F.min("component").over(same) < F.max("component").over(same)
+    shared = shingles.select("set_key", F.count("*").over(same).alias("owners"), elsewhere.alias("elsewhere"))
+    shared = shared.filter("elsewhere").groupBy("set_key")
+    shared = shared.agg(F.count("*").alias("shared"), F.sum("owners").alias("owners"))
+    crowds = crowds.join(shared, "set_key").filter(100 * F.col("shared") >= percent * F.col("n_shingles")).checkpoint()
+
+    typical = F.max(F.struct(F.col("owners") / F.col("n_shingles"), "set_key", "component"))
+    centres = crowds.groupBy("hub").agg(typical.alias("centre"))
+    pairs = crowds.join(centres, "hub").filter("component <> centre.component")
+    links = _links_to_hubs(pairs.select(F.col("centre.set_key").alias("hub"), "set_key").distinct(), texts, width, percent)
+
+    known = crowds.select(F.col("component").alias("hub"), "set_key").distinct()
+    component = connected_components(known.union(links), "hub", "set_key").withColumnRenamed("node", "set_key")
+    smallest = crowds.groupBy("hub").agg(F.min("n_shingles").alias("smallest"))
+    has_partner = (100 + percent) * F.col("shared") >= percent * (F.col("n_shingles") + F.col("smallest"))
+    left = crowds.drop("component").join(smallest, "hub").filter(has_partner)
+    left = left.join(component, "set_key", "left")
+    return left.select("hub", "set_key", F.coalesce("component", "set_key").alias("component")), links
+
+
+def _in_blocks(around: DataFrame) -> DataFrame:
+    """Place the sets of every open group in blocks where all that may link meet."""
+    outside = F.col("members") - F.col("linked")
+    groups = _open_groups(around).select(
+        "hub",
+        "main",
+        F.ceil(outside / BLOCK_SETS).alias("rows"),
+        F.ceil(F.col("members") / BLOCK_SETS).alias("columns"),
+    )
+    members, number = around.join(groups, "hub"), F.xxhash64("set_key")
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
+    # Sets outside the hub's largest component meet all its sets; the others needn't meet.
+    outside = members.filter("component <> main").select(
+        "hub", F.pmod(number, F.col("rows")).alias("row"), every("columns").alias("column"), "set_key", "component"
+    )
+    return members.select(
+        "hub", every("rows").alias("row"), F.pmod(number, F.col("columns")).alias("column"), "set_key", "component"
+    ).union(outside)
+
+
 def shingle_components(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 3, percent: int = 90
 ) -> DataFrame:
@@ -335,9 +434,10 @@ def shingle_components(
     Equal sets count as one set from the start.  Each signature's smallest set
     is a hub that its other sets are compared with.  Only where sets around a
     hub still lie in different components are they compared with each other,
-    in blocks of bounded size, so no pair of documents is ever a row.  Texts
-    travel only for sets whose sketches leave room for a link.  Sets are
-    compared as 64-bit shingle hashes.
+    in blocks of bounded size, so no pair of documents is ever a row.  Large
+    groups first lose the sets whose shared shingles are too few for a link.
+    Texts travel only for those groups and for sets whose sketches leave room
+    for a link.  Sets are compared as 64-bit shingle hashes.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = rows.withColumn("digest", F.xxhash64("text"))
@@ -367,47 +467,29 @@ def shingle_components(
 
     likely = judged.filter("likely").select("hub", "set_key")
     texts = _texts_of_sets(rows, described, likely.select("set_key").union(likely.select("hub")).distinct())
-    hub_texts = texts.select(F.col("set_key").alias("hub"), F.col("text").alias("hub_text"))
-    compared = (
-        likely.join(texts, "set_key")
-        .join(hub_texts, "hub")
-        .mapInArrow(lambda batches: _verify(batches, width, percent), "hub long, set_key long, linked boolean")
-        .checkpoint()
-    )
-    first_links = compared.filter("linked").select("hub", "set_key")
+    first_links = _links_to_hubs(likely, texts, width, percent)
     component = connected_components(first_links, "hub", "set_key")
 
     around = judged.join(component.withColumnRenamed("node", "set_key"), "set_key", "left")
     around = around.select("hub", "set_key", F.coalesce("component", "set_key").alias("component"))
-    sizes = around.groupBy("hub", "component").count().groupBy("hub")
-    open_hubs = sizes.agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("members"))
-    open_hubs = open_hubs.filter(F.col("members") > F.col("main.count")).select(
-        "hub",
-        F.col("main.component").alias("main"),
-        F.ceil((F.col("members") - F.col("main.count")) / BLOCK_SETS).alias("rows"),
-        F.ceil(F.col("members") / BLOCK_SETS).alias("columns"),
-    )
-    members, number = around.join(open_hubs, "hub"), F.xxhash64("set_key")
-
-    def every(blocks: str) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    around = around.join(_open_groups(around).select("hub", "members"), "hub").checkpoint()
+    crowds = around.filter(F.col("members") > CROWD).join(sketches.select("set_key", "n_shingles"), "set_key")
+    crowds = crowds.drop("members").checkpoint()
+    around = around.filter(F.col("members") <= CROWD).drop("members")
+    known = component.select(F.col("component").alias("hub"), F.col("node").alias("set_key"))
+    if not crowds.isEmpty():
+        texts = _texts_of_sets(rows, described, crowds.select("set_key").distinct())
+        left, links = _thin_out(crowds, texts, width, percent)
+        around, known = around.union(left), known.union(links)
 
-    # Sets outside the hub's largest component meet all its sets; the others needn't meet.
-    outside = members.filter("component <> main").select(
-        "hub", F.pmod(number, F.col("rows")).alias("row"), every("columns").alias("column"), "set_key", "component"
-    )
-    members = members.select(
-        "hub", every("rows").alias("row"), F.pmod(number, F.col("columns")).alias("column"), "set_key", "component"
-    ).union(outside)
     place = "hub long, row long, column long, set_key long, component long"
-    members = members.join(sketches, "set_key").groupBy("hub", "row", "column")
+    members = _in_blocks(around.checkpoint()).join(sketches, "set_key").groupBy("hub", "row", "column")
     members = members.applyInArrow(lambda table: _likely_in_block(table, percent), place).checkpoint()
     late_links = (
         members.join(_texts_of_sets(rows, described, members.select("set_key").distinct()), "set_key")
         .groupBy("hub", "row", "column")
         .applyInArrow(lambda table: _links_in_block(table, width, percent), "hub long, set_key long")
     )
-    known = component.select(F.col("component").alias("hub"), F.col("node").alias("set_key"))
     component = connected_components(known.union(late_links), "hub", "set_key")
 
     sets = described.filter("set_key is not null").groupBy("set_key").agg(F.min("id").alias("least"))

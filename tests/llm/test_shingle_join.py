@@ -66,6 +66,26 @@ def test_equals_all_pairs(spark, monkeypatch, block):
     assert len({c for _, c in found.values()}) > 20
 
 
+def test_late_comparisons_grow_no_faster_than_the_group(spark, monkeypatch):
+    """Invented near copies, many too different to link, and texts that share a passage."""
+    monkeypatch.setattr(shingle_join, "BLOCK_SETS", 8)
+    monkeypatch.setattr(shingle_join, "CROWD", 16)
+    in_blocks, placed = shingle_join._in_blocks, []
+
+    def counted(around):
+        found = in_blocks(around)
+        placed.append(found.count())
+        return found
+
+    monkeypatch.setattr(shingle_join, "_in_blocks", counted)
+    passage = " ".join(f"p{i}" for i in range(90))
+    for size in (100, 400):
+        own = (" ".join(f"u{text}n{i}" for i in range(60)) for text in range(size))
+        rows = list(enumerate([*near_copies(6, 150, size, 6), *(f"{passage} {words}" for words in own)]))
+        assert run(spark, rows) == expected(rows)
+    assert placed[1] <= 6 * max(placed[0], size)
+
+
 def test_chain_reaches_beyond_the_hub(spark):
     words = [f"w{i}" for i in range(200)]
     texts = []
